@@ -13,27 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(38,9)"
-_CORRUPT = "_corrupt_record"
+CORRUPT_FIELD = "_corrupt_record"
 
 # A JSON object ends with '}' (after optional white space).
-_OBJECT_END = r"\}[ \t\r\n]*\z"
+OBJECT_END = r"\}[ \t\r\n]*\z"
 # An optionally signed run of ASCII digits and nothing else.
-_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # A plain decimal number, optionally with an exponent.
-_NUMBER_TEXT = r"\A[ ]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ ]*\z"
+NUMBER_TEXT = r"\A[ ]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ ]*\z"
 
 
 def parse_fields(payload: Column, fields: list[str] | tuple[str, ...]) -> Column:
     """Struct of the named top-level fields as variants, plus a corrupt-record marker."""
-    columns = [f"`{f}` variant" for f in dict.fromkeys(fields)] + [f"`{_CORRUPT}` string"]
+    columns = [f"`{f}` variant" for f in dict.fromkeys(fields)] + [f"`{CORRUPT_FIELD}` string"]
     schema = ", ".join(columns)
-    return F.from_json(payload, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(payload, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
 
 
 def is_json_object(payload: Column, parsed: Column) -> Column:
     """True when the payload is a well-formed JSON object (never NULL)."""
     return F.coalesce(
-        parsed.isNotNull() & parsed.getField(_CORRUPT).isNull() & payload.rlike(_OBJECT_END),
+        parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & payload.rlike(OBJECT_END),
         F.lit(False),
     )
 
@@ -71,12 +71,12 @@ def first_digits(text: Column) -> Column:
 
 def strict_integer(text: Column) -> Column:
     """A long only when the text is an optionally signed digit run (SKU9 and 1.5 are NULL)."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("long"))
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("long"))
 
 
 def text_to_decimal(text: Column) -> Column:
     """Exact decimal(38,9) of a text; NULL when it is not a plain number."""
-    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast(AMOUNT_TYPE))
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast(AMOUNT_TYPE))
 
 
 def to_decimal(value: Column) -> Column:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date and time with T or a space, optional seconds and fraction, and Z,
 # an offset or no zone (which means UTC in a UTC session).
-_INSTANT_TEXT = (
+INSTANT_TEXT = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
-_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def instant(text: Column, lenient: bool = False, what: str = "timestamp") -> Column:
@@ -24,7 +24,7 @@ def instant(text: Column, lenient: bool = False, what: str = "timestamp") -> Col
     NULL text gives NULL.  Unreadable text fails the job, or gives NULL when
     ``lenient`` is set.
     """
-    readable = F.when(text.rlike(_INSTANT_TEXT), text.try_cast("timestamp"))
+    readable = F.when(text.rlike(INSTANT_TEXT), text.try_cast("timestamp"))
     if lenient:
         return readable
     return F.when(text.isNull(), F.lit(None).cast("timestamp")).otherwise(
@@ -37,7 +37,7 @@ def instant(text: Column, lenient: bool = False, what: str = "timestamp") -> Col
 
 def strict_date(text: Column) -> Column:
     """A date only when the text is exactly YYYY-MM-DD and a valid day, else NULL."""
-    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def month_start(day: Column) -> Column:
