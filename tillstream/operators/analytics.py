@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import exact_percent_change, net_amount
 
-_SALE = ~F.col("is_return")
-_RETURN = F.col("is_return")
+def _sale() -> Column:
+    return ~F.col("is_return")
+
+
+def _return() -> Column:
+    return F.col("is_return")
 
 
 def _in_year(year: int) -> Column:
@@ -29,7 +33,7 @@ def _net() -> Column:
 def top_products(gold: DataFrame, year: int = 2024, k: int = 5) -> DataFrame:
     """The ``k`` products with the greatest non-return revenue in ``year``; NULL product is a group."""
     totals = (
-        gold.where(_in_year(year) & _SALE)
+        gold.where(_in_year(year) & _sale())
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("total_quantity_sold"),
@@ -42,7 +46,7 @@ def top_products(gold: DataFrame, year: int = 2024, k: int = 5) -> DataFrame:
 def monthly_growth(gold: DataFrame, year: int = 2024) -> DataFrame:
     """Non-return revenue per month and its exact change from the previous month present."""
     monthly = (
-        gold.where(_in_year(year) & _SALE)
+        gold.where(_in_year(year) & _sale())
         .groupBy(F.trunc("sale_date", "month").alias("month"))
         .agg(F.sum("sale_amount").alias("total_sale_amount"))
     )
@@ -60,7 +64,7 @@ def active_tier_customers(
 ) -> DataFrame:
     """Distinct active customers of ``tier`` with a non-return sale strictly above ``above``."""
     buyers = (
-        gold.where(_SALE & (F.col("sale_amount") > F.lit(above)) & F.col("customer_id").isNotNull())
+        gold.where(_sale() & (F.col("sale_amount") > F.lit(above)) & F.col("customer_id").isNotNull())
         .select("customer_id")
         .distinct()
     )
@@ -153,11 +157,11 @@ def sales_by_tier_at_sale_time(latest: DataFrame, history: DataFrame, year: int
 
 def daily_sales_by_store(gold: DataFrame) -> DataFrame:
     """Finance daily totals per store (0 is online) and sale date."""
-    gross = F.sum(F.when(_SALE, F.col("sale_amount")))
-    returned = F.sum(F.when(_RETURN, F.col("sale_amount")))
+    gross = F.sum(F.when(_sale(), F.col("sale_amount")))
+    returned = F.sum(F.when(_return(), F.col("sale_amount")))
     out = gold.groupBy("sale_date", "store_id").agg(
-        F.count_if(_SALE).alias("sales"),
-        F.count_if(_RETURN).alias("returns"),
+        F.count_if(_sale()).alias("sales"),
+        F.count_if(_return()).alias("returns"),
         gross.alias("gross_amount"),
         returned.alias("return_amount"),
     )
@@ -179,8 +183,8 @@ def channel_daily_summary(latest: DataFrame) -> DataFrame:
 def return_rate_by_product(gold: DataFrame) -> DataFrame:
     """Units sold, units returned and their ratio per product."""
     out = gold.groupBy("product_id").agg(
-        F.coalesce(F.sum(F.when(_SALE, F.col("quantity"))), F.lit(0).cast("long")).alias("units_sold"),
-        F.coalesce(F.sum(F.when(_RETURN, F.col("quantity"))), F.lit(0).cast("long")).alias("units_returned"),
+        F.coalesce(F.sum(F.when(_sale(), F.col("quantity"))), F.lit(0).cast("long")).alias("units_sold"),
+        F.coalesce(F.sum(F.when(_return(), F.col("quantity"))), F.lit(0).cast("long")).alias("units_returned"),
     )
     rate = F.when(F.col("units_sold") != 0, F.col("units_returned").cast("double") / F.col("units_sold").cast("double"))
     return out.withColumn("return_rate", rate)
@@ -188,7 +192,7 @@ def return_rate_by_product(gold: DataFrame) -> DataFrame:
 
 def last_purchase(gold: DataFrame) -> DataFrame:
     """Latest non-return sale date per customer (NULL customer is one group)."""
-    return gold.where(_SALE).groupBy("customer_id").agg(F.max("sale_date").alias("last_purchase_date"))
+    return gold.where(_sale()).groupBy("customer_id").agg(F.max("sale_date").alias("last_purchase_date"))
 
 
 def customer_profiles(current: DataFrame, gold: DataFrame, as_of: datetime | str, months: int = 6) -> DataFrame:
@@ -223,7 +227,7 @@ def customers_without_profile(gold: DataFrame, current: DataFrame) -> DataFrame:
 
 def approx_distinct_customers_by_month(gold: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Exact row count and HyperLogLog++ estimate of distinct buying customers per month."""
-    rows = gold.where(_SALE & F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    rows = gold.where(_sale() & F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
     return rows.groupBy(F.trunc("sale_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("customer_id", relative_sd).alias("approx_customers"),
@@ -232,7 +236,7 @@ def approx_distinct_customers_by_month(gold: DataFrame, relative_sd: float = 0.0
 
 def approx_sale_amount_quantiles_by_store(gold: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per store: exact count and approximate 50th, 90th and 99th percentile sale amounts."""
-    rows = gold.where(_SALE & F.col("sale_amount").isNotNull())
+    rows = gold.where(_sale() & F.col("sale_amount").isNotNull())
     q = F.percentile_approx("sale_amount", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select(
