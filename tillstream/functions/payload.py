@@ -17,6 +17,8 @@ CORRUPT_FIELD = "_corrupt_record"
 
 # A JSON object ends with '}' (after optional white space).
 OBJECT_END = r"\}[ \t\r\n]*\z"
+JSON_BLANKS = " \t\r\n"
+_INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # An optionally signed run of ASCII digits and nothing else.
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # A plain decimal number, optionally with an exponent.
@@ -31,9 +33,14 @@ def parse_fields(payload: Column, fields: list[str] | tuple[str, ...]) -> Column
 
 
 def is_json_object(payload: Column, parsed: Column) -> Column:
-    """True when the payload is a well-formed JSON object (never NULL)."""
+    """True when the payload is a well-formed JSON object (never NULL).
+
+    The parser stops after the first value, so the text must also end with
+    the object's closing brace.
+    """
+    closes = F.rtrim(payload, F.lit(JSON_BLANKS)).endswith("}")
     return F.coalesce(
-        parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & payload.rlike(OBJECT_END),
+        parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & closes,
         F.lit(False),
     )
 
@@ -80,5 +87,25 @@ def text_to_decimal(text: Column) -> Column:
 
 
 def to_decimal(value: Column) -> Column:
-    """Exact decimal(38,9) of a numeric field or numeric text; NULL otherwise."""
-    return text_to_decimal(field_text(value))
+    """Exact decimal(38,9) of a numeric field or numeric text; NULL otherwise.
+
+    Numbers are cast straight from the variant's decimal, text through
+    Spark's string-to-decimal cast; booleans, objects and arrays give NULL.
+    """
+    kind = F.schema_of_variant(value)
+    numeric = kind.startswith("DECIMAL") | kind.isin(*_INTEGRAL_KINDS, "DOUBLE", "FLOAT")
+    return F.when(numeric, F.try_variant_get(value, "$", AMOUNT_TYPE)).when(
+        kind == "STRING", text_to_decimal(F.try_variant_get(value, "$", "string"))
+    )
+
+
+def integer_field(value: Column) -> Column:
+    """A long from a JSON integer as written, or from text that is a signed digit run.
+
+    A number written with a fraction or exponent is not an integer, even when
+    its value is whole.
+    """
+    kind = F.schema_of_variant(value)
+    return F.when(kind.isin(*_INTEGRAL_KINDS), F.try_variant_get(value, "$", "bigint")).when(
+        kind == "STRING", strict_integer(F.try_variant_get(value, "$", "string"))
+    )

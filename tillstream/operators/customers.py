@@ -68,14 +68,16 @@ def _change_order(df: DataFrame) -> list:
     return [F.col(c).asc_nulls_first() for c in first + rest]
 
 
-def history_from_changes(changes: DataFrame) -> DataFrame:
+def history_from_changes(changes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Type 2 history from hashed staged rows (NULL ids are excluded).
 
     All three steps run over one window per customer, so the rows are shuffled
     and sorted once: keep the last-ingested row per update time, drop a row
     equal to the previous one, and end each version where the next begins.
+    Columns in ``by`` split the computation further (one history per value)
+    and are kept in the output.
     """
-    w = Window.partitionBy("customer_id").orderBy(*_change_order(changes))
+    w = Window.partitionBy("customer_id", *by).orderBy(*_change_order(changes))
     rows = changes.where(F.col("customer_id").isNotNull())
     last_per_instant = rows.withColumn("_next_ts", F.lead("profile_updated_ts").over(w)).where(
         F.col("_next_ts").isNull() | (F.col("_next_ts") != F.col("profile_updated_ts"))
@@ -94,6 +96,7 @@ def history_from_changes(changes: DataFrame) -> DataFrame:
         F.col("effective_end").isNull().alias("is_current"),
         "record_hash",
         "ingestion_timestamp",
+        *by,
     )
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tillstream.functions.payload import (
     field_text,
     first_digits,
+    integer_field,
     is_json_object,
     keep_typed,
     parse_fields,
-    strict_integer,
     to_decimal,
 )
 from tillstream.functions.temporal import instant
@@ -78,10 +78,10 @@ def normalize_sales(raw: DataFrame, feed: SalesFeed, lenient: bool = False) -> D
             field_text(_f(feed.id_field)).alias("transaction_id"),
             sale_ts.alias("sale_ts"),
             F.to_date(sale_ts).alias("sale_date"),
-            strict_integer(field_text(_f("product_id"))).alias("product_id"),
+            integer_field(_f("product_id")).alias("product_id"),
             store.alias("store_id"),
             first_digits(field_text(_f("customer_id"))).alias("customer_id"),
-            F.coalesce(strict_integer(field_text(_f("quantity"))), F.lit(1).cast("long")).alias("quantity"),
+            F.coalesce(integer_field(_f("quantity")), F.lit(1).cast("long")).alias("quantity"),
             to_decimal(_f(feed.amount_field)).alias("sale_amount"),
             is_return.alias("is_return"),
             F.lit(feed.source_system).alias("source_system"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import normalize, versions
 from tillstream.operators.quality import QualityGateError
-from tillstream.plans import jobs, layers
+from tillstream.plans import backfill, history_batches, jobs, layers
 from tillstream.plans.layers import REPORT_AS_OF
 from tillstream.schemas import SILVER_TRANSACTION_COLUMNS
 from tillstream.session import new_state_dir
@@ -205,3 +205,25 @@ def stream_sales_by_store_day(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read("stream_sales_by_store_day").select(
         "store_id", "sale_date", "sales", "returns", "net_amount"
     )
+
+
+def scd2_incremental_by_file_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer history after applying every CRM export date as its own batch."""
+    lake = _lake(spark, "history-batches")
+    return history_batches.maintain_history(lake, layers.bronze(spark, folder).crm_raw)
+
+
+BACKFILL_START, BACKFILL_END = "2023-07-02T00:00:00Z", REPORT_AS_OF
+
+
+def backfill_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after catching up one daily run per midnight over the backfill range."""
+    lake = _lake(spark, "backfill")
+    return backfill.backfill_daily_runs(lake, layers.bronze(spark, folder), BACKFILL_START, BACKFILL_END)
+
+
+def backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The check report recorded for every run of the backfill range."""
+    lake = _lake(spark, "backfill-reports")
+    backfill.backfill_daily_runs(lake, layers.bronze(spark, folder), BACKFILL_START, BACKFILL_END)
+    return spark.read.parquet(lake.path("dq_reports"))
