@@ -117,6 +117,11 @@ def inventory_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.inventory_latest_snapshot(layers.silver_inventory(layers.bronze(spark, folder)))
 
 
+def stock_value_by_store_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily stock value per store from the cleaned ERP snapshots."""
+    return inventory.stock_value_by_store_day(layers.silver_inventory(layers.bronze(spark, folder)))
+
+
 def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return layers.silver_inventory(layers.bronze(spark, folder))
 
