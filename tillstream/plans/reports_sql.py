@@ -174,6 +174,128 @@ UNION ALL SELECT 'transactions_no_duplicate_transaction_id', CAST(count(*) AS BI
 """
 
 
+def _text(field: str) -> str:
+    return (f"CASE WHEN json_type(payload, '$.{field}') = 'VARCHAR' THEN json_extract_string(payload, '$.{field}') "
+            f"WHEN json_type(payload, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
+            f"THEN CAST(json_extract(payload, '$.{field}') AS VARCHAR) END")
+
+
+def _instant(text: str) -> str:
+    return (f"timezone('UTC', CAST(CASE WHEN regexp_matches({text}, '(Z|[+-][0-9][0-9](:?[0-9][0-9])?)$') THEN {text} "
+            f"ELSE {text} || '+00:00' END AS TIMESTAMPTZ))")
+
+
+def crm_staging_sql(ingested_by: str | None = None) -> str:
+    """Typed CRM rows, optionally only those ingested at or before a UTC wall-clock instant."""
+    cutoff = f" AND timezone('UTC', ingestion_timestamp) <= TIMESTAMP '{ingested_by}'" if ingested_by else ""
+    return f"""
+SELECT TRY_CAST(NULLIF(regexp_extract({_text('customer_id')}, '[0-9]+'), '') AS BIGINT) AS customer_id,
+       {_text('country')} AS country,
+       CASE WHEN regexp_full_match({_text('registration_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST({_text('registration_date')} AS DATE) END AS registration_date,
+       COALESCE({_text('membership_tier')}, {_text('loyalty_tier')}, {_text('loyalty_status')}) AS loyalty_tier,
+       COALESCE({_instant(_text('updated_at'))}, timezone('UTC', ingestion_timestamp)) AS profile_updated_ts,
+       timezone('UTC', ingestion_timestamp) AS ingestion_timestamp
+FROM crm_raw
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND ({_text('customer_id')}) IS NOT NULL{cutoff}
+"""
+
+
+def crm_hashed_sql(ingested_by: str | None = None) -> str:
+    return f"""
+SELECT *, sha256(coalesce(CAST(customer_id AS VARCHAR), '') || '|' || coalesce(country, '') || '|'
+                 || coalesce(strftime(registration_date, '%Y-%m-%d'), '') || '|' || coalesce(loyalty_tier, '')) AS record_hash
+FROM ({crm_staging_sql(ingested_by)})
+"""
+
+
+def history_sql(ingested_by: str | None = None) -> str:
+    """Type 2 history: last ingestion per update time, consecutive repeats dropped, ranges end at the next start."""
+    return f"""
+WITH d AS (
+  SELECT * FROM ({crm_hashed_sql(ingested_by)}) WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, profile_updated_ts ORDER BY ingestion_timestamp DESC) = 1
+), v AS (
+  SELECT * FROM d
+  QUALIFY coalesce(lag(record_hash) OVER (PARTITION BY customer_id ORDER BY profile_updated_ts) <> record_hash, true)
+)
+SELECT customer_id, country, registration_date, loyalty_tier, profile_updated_ts AS effective_start,
+       lead(profile_updated_ts) OVER (PARTITION BY customer_id ORDER BY profile_updated_ts) AS effective_end,
+       lead(profile_updated_ts) OVER (PARTITION BY customer_id ORDER BY profile_updated_ts) IS NULL AS is_current,
+       record_hash, ingestion_timestamp
+FROM v
+"""
+
+
+# Profiles at midnight UTC on 2025-01-01 with activity since 2024-07-01.
+PROFILES_SQL = f"""
+SELECT h.customer_id, h.country, h.registration_date, h.loyalty_tier,
+       coalesce(lp.last_purchase_date >= DATE '2024-07-01', false) AS is_active
+FROM ({history_sql('2025-01-01 00:00:00')}) h
+LEFT JOIN (SELECT customer_id, max(sale_date) AS last_purchase_date FROM ({GOLD_SQL}) WHERE NOT is_return GROUP BY 1) lp
+  ON h.customer_id = lp.customer_id
+WHERE h.is_current
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT g.customer_id, p.country, sum(CASE WHEN is_return THEN -sale_amount ELSE sale_amount END) AS clv_amount
+FROM ({GOLD_SQL}) g JOIN ({PROFILES_SQL}) p ON g.customer_id = p.customer_id
+GROUP BY g.customer_id, p.country
+"""
+
+CUSTOMER_LIFETIME_VALUE_SINCE_REGISTRATION_SQL = f"""
+SELECT g.customer_id, p.country, sum(CASE WHEN is_return THEN -sale_amount ELSE sale_amount END) AS clv_amount
+FROM ({GOLD_SQL}) g JOIN ({PROFILES_SQL}) p ON g.customer_id = p.customer_id
+WHERE g.sale_date IS NOT NULL AND (p.registration_date IS NULL OR g.sale_date >= p.registration_date)
+GROUP BY g.customer_id, p.country
+"""
+
+ACTIVE_TIER_CUSTOMERS_SQL = f"""
+SELECT CAST(count(DISTINCT g.customer_id) AS BIGINT) AS distinct_active_gold_customers
+FROM ({GOLD_SQL}) g JOIN ({PROFILES_SQL}) p ON g.customer_id = p.customer_id
+WHERE p.is_active AND p.loyalty_tier = 'Gold' AND NOT g.is_return AND g.sale_amount > 100
+"""
+
+ACTIVE_CUSTOMERS_BY_COUNTRY_TIER_SQL = f"""
+SELECT country, loyalty_tier, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS active_customers
+FROM ({PROFILES_SQL}) GROUP BY country, loyalty_tier
+"""
+
+CUSTOMERS_WITHOUT_PROFILE_SQL = f"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS transactions,
+       sum(CASE WHEN is_return THEN -sale_amount ELSE sale_amount END) AS net_amount
+FROM ({GOLD_SQL}) g
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM ({history_sql()}) WHERE is_current)
+GROUP BY customer_id
+"""
+
+CUSTOMER_PROFILES_AS_OF_SQL = f"""
+SELECT customer_id, country, registration_date, loyalty_tier, effective_start
+FROM ({history_sql()})
+WHERE effective_start <= TIMESTAMP '2024-07-01 00:00:00'
+  AND (effective_end IS NULL OR effective_end > TIMESTAMP '2024-07-01 00:00:00')
+"""
+
+TIER_TRANSITIONS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', effective_start) AS DATE) AS month, from_tier, to_tier, CAST(count(*) AS BIGINT) AS transitions
+FROM (
+  SELECT effective_start, loyalty_tier AS to_tier,
+         lag(loyalty_tier) OVER (PARTITION BY customer_id ORDER BY effective_start) AS from_tier,
+         row_number() OVER (PARTITION BY customer_id ORDER BY effective_start) AS n
+  FROM ({history_sql()})
+) WHERE n > 1 AND from_tier IS DISTINCT FROM to_tier
+GROUP BY 1, 2, 3
+"""
+
+INVALID_TIERS_SQL = f"""
+SELECT 'customer_profiles_loyalty_tier_valid' AS check_name,
+       CAST(count(*) FILTER (WHERE loyalty_tier IS NOT NULL AND loyalty_tier NOT IN ('Gold', 'Silver', 'Bronze')) AS BIGINT) AS issue_count
+FROM ({PROFILES_SQL})
+"""
+
+
 def _single(check: str) -> str:
     return f"SELECT check_name, issue_count FROM ({GOLD_CHECKS_SQL}) WHERE check_name = '{check}'"
 
@@ -197,4 +319,17 @@ REPORT_SQL = {
     "dq_amount_non_negative": _single("transactions_sale_amount_non_negative"),
     "dq_quantity_positive": _single("transactions_quantity_positive"),
     "dq_unique_transaction_id": _single("transactions_no_duplicate_transaction_id"),
+    "stage_crm": crm_staging_sql(),
+    "record_hash": crm_hashed_sql(),
+    "scd2_history": history_sql(),
+    "scd2_current": f"SELECT * FROM ({history_sql()}) WHERE is_current",
+    "customer_profiles": PROFILES_SQL,
+    "customer_profiles_as_of": CUSTOMER_PROFILES_AS_OF_SQL,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
+    "customer_lifetime_value_since_registration": CUSTOMER_LIFETIME_VALUE_SINCE_REGISTRATION_SQL,
+    "active_tier_customers": ACTIVE_TIER_CUSTOMERS_SQL,
+    "active_customers_by_country_tier": ACTIVE_CUSTOMERS_BY_COUNTRY_TIER_SQL,
+    "customers_without_profile": CUSTOMERS_WITHOUT_PROFILE_SQL,
+    "tier_transitions_by_month": TIER_TRANSITIONS_BY_MONTH_SQL,
+    "dq_loyalty_tier_valid": INVALID_TIERS_SQL,
 }
