@@ -62,13 +62,17 @@ def field_text(value: Column) -> Column:
 def keep_typed(df: DataFrame, usable: Column, columns: list[Column]) -> DataFrame:
     """Rows where ``usable`` holds, typed into ``columns``, with the payload parsed once.
 
-    A plain filter on a parsed field is pushed below the projection by the
-    optimizer, which would parse every payload twice (and before any
-    repartition that spreads the parsing).  Emitting the typed row through a
-    generator keeps the test and the typing in one evaluation of the parse.
+    The typed columns are computed in one projection, where common
+    subexpressions (field kinds, texts) are shared across columns.  Rows are
+    then kept by a generator rather than a filter: a filter on a parsed field
+    is pushed below the projection by the optimizer, which would parse every
+    payload twice (and before any repartition that spreads the parsing).
+    Columns that can fail on bad input should be guarded with ``usable``.
     """
-    row = F.struct(*columns)
-    return df.select(F.inline(F.when(usable, F.array(row))))
+    typed = df.select(*columns, usable.alias("_usable"))
+    names = [c for c in typed.columns if c != "_usable"]
+    row = F.struct(*[F.col(f"`{n}`") for n in names])
+    return typed.select(F.inline(F.when(F.col("_usable"), F.array(row))))
 
 
 def first_digits(text: Column) -> Column:

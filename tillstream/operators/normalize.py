@@ -65,19 +65,20 @@ def _usable(feed: SalesFeed) -> Column:
 
 def normalize_sales(raw: DataFrame, feed: SalesFeed, lenient: bool = False) -> DataFrame:
     """Silver rows for one channel; unreadable sale times fail the job unless ``lenient``."""
-    sale_ts = instant(field_text(_f("timestamp")), lenient=lenient, what="sale timestamp")
+    usable = _usable(feed)
+    # Only rows that are kept may fail on an unreadable sale time.
+    sale_ts = F.when(usable, instant(field_text(_f("timestamp")), lenient=lenient, what="sale timestamp"))
     if feed.store_field:
         store = first_digits(field_text(_f(feed.store_field)))
     else:
         store = F.lit(0).cast("long")
     is_return = F.coalesce(F.lower(field_text(_f(feed.return_field))) == feed.return_value, F.lit(False))
-    return keep_typed(
+    typed = keep_typed(
         _parsed(raw, feed),
-        _usable(feed),
+        usable,
         [
             field_text(_f(feed.id_field)).alias("transaction_id"),
             sale_ts.alias("sale_ts"),
-            F.to_date(sale_ts).alias("sale_date"),
             integer_field(_f("product_id")).alias("product_id"),
             store.alias("store_id"),
             first_digits(field_text(_f("customer_id"))).alias("customer_id"),
@@ -88,6 +89,7 @@ def normalize_sales(raw: DataFrame, feed: SalesFeed, lenient: bool = False) -> D
             F.col("ingestion_timestamp").alias("ingestion_timestamp"),
         ],
     )
+    return typed.withColumn("sale_date", F.to_date("sale_ts")).select(*SILVER_TRANSACTION_COLUMNS)
 
 
 def normalize_pos(pos_raw: DataFrame, lenient: bool = False) -> DataFrame:

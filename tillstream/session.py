@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Partitions of date-partitioned tables are replaced one by one.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Payload typing generates large expressions; a generated method above
+    # HotSpot's 8000-byte limit is never JIT-compiled, so such a stage runs
+    # faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
