@@ -296,6 +296,157 @@ FROM ({PROFILES_SQL})
 """
 
 
+_AS_OF = "TIMESTAMP '2025-01-01 00:00:00'"
+_LOOKBACK_FROM = "TIMESTAMP '2024-12-29 00:00:00'"
+
+LOOKBACK_WINDOW_SQL = f"""
+SELECT * FROM ({SILVER_TRANSACTIONS_SQL})
+WHERE ingestion_timestamp <= {_AS_OF} AND ingestion_timestamp >= {_LOOKBACK_FROM}
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp DESC) = 1
+"""
+
+_GOLD_COLS = "transaction_id, sale_date, product_id, store_id, customer_id, quantity, sale_amount, is_return, ingestion_timestamp"
+
+UPSERT_NEWER_SQL = f"""
+WITH t AS (
+  SELECT {_GOLD_COLS} FROM ({SILVER_TRANSACTIONS_SQL}) WHERE ingestion_timestamp < {_LOOKBACK_FROM}
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp DESC) = 1
+), s AS (SELECT {_GOLD_COLS} FROM ({LOOKBACK_WINDOW_SQL}))
+SELECT * FROM t WHERE transaction_id NOT IN (SELECT transaction_id FROM s)
+UNION ALL SELECT * FROM s WHERE transaction_id NOT IN (SELECT transaction_id FROM t)
+UNION ALL SELECT transaction_id, {", ".join(
+    f"CASE WHEN s.ingestion_timestamp > t.ingestion_timestamp THEN s.{c} ELSE t.{c} END AS {c}"
+    for c in _GOLD_COLS.split(", ")[1:])}
+FROM t JOIN s USING (transaction_id)
+"""
+
+RECONCILE_DAILY_SQL = f"""
+WITH sv AS (
+  SELECT sale_date, CAST(count(*) AS BIGINT) AS n, sum(CASE WHEN is_return THEN -sale_amount ELSE sale_amount END) AS net
+  FROM ({LATEST_SILVER_AS_OF_SQL}) GROUP BY sale_date
+), gd AS (
+  SELECT sale_date, CAST(count(*) AS BIGINT) AS n, sum(CASE WHEN is_return THEN -sale_amount ELSE sale_amount END) AS net
+  FROM ({LOOKBACK_WINDOW_SQL}) GROUP BY sale_date
+)
+SELECT coalesce(sv.sale_date, gd.sale_date) AS sale_date, coalesce(sv.n, 0) AS silver_rows, coalesce(gd.n, 0) AS gold_rows,
+       coalesce(sv.n, 0) - coalesce(gd.n, 0) AS row_diff, sv.net AS silver_net, gd.net AS gold_net,
+       coalesce(sv.net, 0) - coalesce(gd.net, 0) AS amount_diff
+FROM sv FULL OUTER JOIN gd ON sv.sale_date IS NOT DISTINCT FROM gd.sale_date
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+SELECT source_system, bucket, CAST(count(*) AS BIGINT) AS rows,
+       CASE WHEN bucket = 'unknown' THEN NULL ELSE CAST(floor(max(delay) / 1000000.0) AS BIGINT) END AS max_delay_seconds
+FROM (
+  SELECT source_system, epoch_us(ingestion_timestamp) - epoch_us(sale_ts) AS delay,
+         CASE WHEN sale_ts IS NULL THEN 'unknown'
+              WHEN epoch_us(ingestion_timestamp) - epoch_us(sale_ts) < 3600000000 THEN 'under_1h'
+              WHEN epoch_us(ingestion_timestamp) - epoch_us(sale_ts) < 86400000000 THEN '1h_to_1d'
+              WHEN epoch_us(ingestion_timestamp) - epoch_us(sale_ts) < 3 * 86400000000 THEN '1d_to_3d'
+              WHEN epoch_us(ingestion_timestamp) - epoch_us(sale_ts) < 10 * 86400000000 THEN '3d_to_10d'
+              ELSE '10d_or_more' END AS bucket
+  FROM ({SILVER_TRANSACTIONS_SQL})
+) GROUP BY source_system, bucket
+"""
+
+
+def _erp_int(field: str) -> str:
+    return (f"CASE WHEN regexp_full_match({_text(field)}, '[+-]?[0-9]+') THEN TRY_CAST({_text(field)} AS BIGINT) END")
+
+
+CLEAN_INVENTORY_SQL = f"""
+SELECT file_date AS snapshot_date, {_erp_int('product_id')} AS product_id,
+       TRY_CAST(NULLIF(regexp_extract({_text('store_id')}, '[0-9]+'), '') AS BIGINT) AS store_id,
+       {_text('product_name')} AS product_name, {_erp_int('quantity_on_hand')} AS quantity_on_hand,
+       CASE WHEN regexp_full_match({_text('price')}, ' *[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+) *')
+            THEN TRY_CAST(trim({_text('price')}) AS DECIMAL(38,9)) END AS price,
+       timezone('UTC', ingestion_timestamp) AS ingestion_timestamp
+FROM inventory_raw
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, store_id, product_id ORDER BY ingestion_timestamp DESC) = 1
+"""
+
+INVENTORY_LATEST_SNAPSHOT_SQL = f"""
+SELECT store_id, product_id, snapshot_date, product_name, quantity_on_hand, price FROM ({CLEAN_INVENTORY_SQL})
+QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY snapshot_date DESC) = 1
+"""
+
+STOCK_OUTS_BY_DAY_SQL = f"""
+SELECT snapshot_date, store_id, CAST(count(*) AS BIGINT) AS products,
+       CAST(count(*) FILTER (WHERE quantity_on_hand <= 0) AS BIGINT) AS out_of_stock,
+       CAST(count(*) FILTER (WHERE quantity_on_hand IS NULL) AS BIGINT) AS unknown_stock
+FROM ({CLEAN_INVENTORY_SQL}) GROUP BY snapshot_date, store_id
+"""
+
+# Raw rows of all four feeds with the id field each requires (none for ERP).
+_RAW_WITH_IDS = """
+SELECT source_system, payload, ingestion_timestamp, 'transaction_id' AS id FROM pos_raw
+UNION ALL SELECT source_system, payload, ingestion_timestamp, 'order_id' FROM ecom_raw
+UNION ALL SELECT source_system, payload, ingestion_timestamp, 'customer_id' FROM crm_raw
+UNION ALL SELECT source_system, payload, ingestion_timestamp, NULL FROM inventory_raw
+"""
+
+# A valid JSON text whose first non-blank character is '{' is an object.
+_IS_OBJECT = "json_valid(payload) AND regexp_matches(payload, '^[ \\t\\r\\n]*[{]')"
+
+_SCALAR_ID = "coalesce(json_type(payload, '$.' || id) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN'), false)"
+
+REJECTED_PAYLOADS_SQL = f"""
+WITH r AS (SELECT * FROM ({_RAW_WITH_IDS}) WHERE source_system IN ('POS', 'ECOM'))
+SELECT source_system, payload, timezone('UTC', ingestion_timestamp) AS ingestion_timestamp, 'not_object' AS reason
+FROM r WHERE NOT ({_IS_OBJECT})
+UNION ALL
+SELECT source_system, payload, timezone('UTC', ingestion_timestamp), 'missing_id'
+FROM (SELECT * FROM r WHERE {_IS_OBJECT}) WHERE NOT {_SCALAR_ID}
+"""
+
+BRONZE_PARSE_REPORT_SQL = f"""
+WITH r AS (SELECT *, CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS ingestion_date, {_IS_OBJECT} AS ok
+           FROM ({_RAW_WITH_IDS})),
+m AS (SELECT source_system, ingestion_date, CAST(count(*) AS BIGINT) AS missing
+      FROM (SELECT * FROM r WHERE ok AND id IS NOT NULL) WHERE NOT {_SCALAR_ID} GROUP BY 1, 2)
+SELECT r.source_system, r.ingestion_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE NOT r.ok) AS BIGINT) AS not_object,
+       CASE WHEN r.source_system = 'ERP' THEN NULL ELSE coalesce(max(m.missing), 0) END AS missing_id
+FROM r LEFT JOIN m ON r.source_system = m.source_system AND r.ingestion_date = m.ingestion_date
+GROUP BY r.source_system, r.ingestion_date
+"""
+
+CRM_FIELD_DRIFT_REPORT_SQL = """
+SELECT file_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE list_contains(k, 'membership_tier')) AS BIGINT) AS with_membership_tier,
+       CAST(count(*) FILTER (WHERE list_contains(k, 'loyalty_tier')) AS BIGINT) AS with_loyalty_tier,
+       CAST(count(*) FILTER (WHERE list_contains(k, 'loyalty_status')) AS BIGINT) AS with_loyalty_status,
+       CAST(count(*) FILTER (WHERE NOT (list_contains(k, 'membership_tier') OR list_contains(k, 'loyalty_tier')
+                                       OR list_contains(k, 'loyalty_status'))) AS BIGINT) AS without_tier,
+       CAST(count(*) FILTER (WHERE len(list_filter(k, lambda x: x NOT IN ('customer_id', 'country', 'registration_date',
+            'membership_tier', 'loyalty_tier', 'loyalty_status', 'updated_at'))) > 0) AS BIGINT) AS with_other_fields
+FROM (SELECT file_date, json_keys(payload) AS k FROM crm_raw WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')
+GROUP BY file_date
+"""
+
+DQ_REPORT_SQL = f"""
+SELECT check_name, CASE WHEN issue_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status, issue_count
+FROM (SELECT * FROM ({GOLD_CHECKS_SQL}) UNION ALL SELECT * FROM ({INVALID_TIERS_SQL}))
+ORDER BY status DESC, issue_count DESC, check_name
+"""
+
+DQ_GATE_SQL = f"""
+SELECT count(*) FILTER (WHERE status <> 'PASS') = 0 AS passed, CAST(count(*) FILTER (WHERE status = 'FAIL') AS BIGINT) AS failed_checks
+FROM ({DQ_REPORT_SQL})
+"""
+
+SALES_BY_TIER_AT_SALE_TIME_SQL = f"""
+SELECT CAST(date_trunc('month', s.sale_date) AS DATE) AS month, h.loyalty_tier, CAST(count(*) AS BIGINT) AS transactions,
+       sum(CASE WHEN s.is_return THEN -s.sale_amount ELSE s.sale_amount END) AS net_amount
+FROM ({LATEST_SILVER_AS_OF_SQL}) s
+LEFT JOIN ({history_sql()}) h
+  ON s.customer_id = h.customer_id AND h.effective_start <= s.sale_ts AND (h.effective_end IS NULL OR s.sale_ts < h.effective_end)
+WHERE s.sale_date >= DATE '2024-01-01' AND s.sale_date < DATE '2025-01-01'
+GROUP BY 1, 2
+"""
+
+
 def _single(check: str) -> str:
     return f"SELECT check_name, issue_count FROM ({GOLD_CHECKS_SQL}) WHERE check_name = '{check}'"
 
@@ -332,4 +483,17 @@ REPORT_SQL = {
     "customers_without_profile": CUSTOMERS_WITHOUT_PROFILE_SQL,
     "tier_transitions_by_month": TIER_TRANSITIONS_BY_MONTH_SQL,
     "dq_loyalty_tier_valid": INVALID_TIERS_SQL,
+    "lookback_window": LOOKBACK_WINDOW_SQL,
+    "upsert_newer": UPSERT_NEWER_SQL,
+    "reconcile_daily": RECONCILE_DAILY_SQL,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
+    "clean_inventory": CLEAN_INVENTORY_SQL,
+    "inventory_latest_snapshot": INVENTORY_LATEST_SNAPSHOT_SQL,
+    "stock_outs_by_day": STOCK_OUTS_BY_DAY_SQL,
+    "rejected_payloads": REJECTED_PAYLOADS_SQL,
+    "bronze_parse_report": BRONZE_PARSE_REPORT_SQL,
+    "crm_field_drift_report": CRM_FIELD_DRIFT_REPORT_SQL,
+    "dq_report": DQ_REPORT_SQL,
+    "dq_gate": DQ_GATE_SQL,
+    "sales_by_tier_at_sale_time": SALES_BY_TIER_AT_SALE_TIME_SQL,
 }
