@@ -62,32 +62,52 @@ def with_record_hash(staged: DataFrame) -> DataFrame:
     )
 
 
-def _change_order(df: DataFrame) -> list:
-    # Time order of changes; later ingestion breaks ties on the update time,
-    # then the remaining values make the order total.
-    first = ["profile_updated_ts", "ingestion_timestamp"]
-    rest = [c for c in ("record_hash", "country", "loyalty_tier", "registration_date") if c in df.columns]
-    return [F.col(c).asc_nulls_first() for c in first + rest]
-
-
 def history_from_changes(changes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Type 2 history from hashed staged rows (NULL ids are excluded).
 
-    All three steps run over one window per customer, so the rows are shuffled
-    and sorted once: keep the last-ingested row per update time, drop a row
-    equal to the previous one, and end each version where the next begins.
-    Columns in ``by`` split the computation further (one history per value)
-    and are kept in the output.
+    Per customer: keep the last-ingested row per update time, drop a row whose
+    digest equals the previous row's, and end each version where the next one
+    starts.  Columns in ``by`` split the computation further (one history per
+    value) and are kept in the output.
+
+    No step needs all rows of one customer in one task.  The first is a
+    per-(customer, instant) top-1, limited on the map side.  The other two
+    run within (customer, day) buckets, so a customer with a huge share of
+    the rows spreads over its days.  A bucket's first row then takes its
+    previous digest, and a bucket's last version its end, from per-bucket
+    summaries, which hold one row per customer and day.
     """
-    w = Window.partitionBy("customer_id", *by).orderBy(*_change_order(changes))
+    keys = ["customer_id", *by]
     rows = changes.where(F.col("customer_id").isNotNull())
-    last_per_instant = rows.withColumn("_next_ts", F.lead("profile_updated_ts").over(w)).where(
-        F.col("_next_ts").isNull() | (F.col("_next_ts") != F.col("profile_updated_ts"))
+    rest = [c for c in ("record_hash", "country", "loyalty_tier", "registration_date") if c in rows.columns]
+    per_instant = Window.partitionBy(*keys, "profile_updated_ts").orderBy(
+        F.col("ingestion_timestamp").desc(), *[F.col(c).desc_nulls_last() for c in rest]
+    )
+    deduped = (
+        rows.withColumn("_rank", F.row_number().over(per_instant))
+        .where("_rank = 1")
+        .drop("_rank")
+        .withColumn("_day", F.to_date("profile_updated_ts"))
     )
-    versions = last_per_instant.withColumn("_prev_hash", F.lag("record_hash").over(w)).where(
-        F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("record_hash"))
+    in_day = Window.partitionBy(*keys, "_day").orderBy("profile_updated_ts")
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+
+    day_last = deduped.groupBy(*keys, "_day").agg(F.max_by("record_hash", "profile_updated_ts").alias("_last_hash"))
+    day_prev = day_last.select(*keys, "_day", F.lag("_last_hash").over(by_day).alias("_prev_day_hash"))
+    versions = (
+        deduped.withColumn("_prev_in_day", F.lag("record_hash").over(in_day))
+        .join(day_prev, [*keys, "_day"])
+        .withColumn("_prev_hash", F.coalesce("_prev_in_day", "_prev_day_hash"))
+        .where(F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("record_hash")))
+    )
+
+    day_first = versions.groupBy(*keys, "_day").agg(F.min("profile_updated_ts").alias("_first_start"))
+    day_next = day_first.select(*keys, "_day", F.lead("_first_start").over(by_day).alias("_next_day_start"))
+    ended = (
+        versions.withColumn("_next_in_day", F.lead("profile_updated_ts").over(in_day))
+        .join(day_next, [*keys, "_day"])
+        .withColumn("effective_end", F.coalesce("_next_in_day", "_next_day_start"))
     )
-    ended = versions.withColumn("effective_end", F.lead("profile_updated_ts").over(w))
     return ended.select(
         "customer_id",
         "country",
