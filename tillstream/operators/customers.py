@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.hashing import record_hash as digest
 from tillstream.functions.payload import field_text, first_digits, is_json_object, keep_typed, parse_fields
 from tillstream.functions.temporal import instant, strict_date
+from tillstream.operators import ordered
 from tillstream.schemas import CRM_STAGING_COLUMNS, HISTORY_COLUMNS
 from tillstream.sources.bronze import spread
 
@@ -87,27 +88,12 @@ def history_from_changes(changes: DataFrame, by: tuple[str, ...] = ()) -> DataFr
         rows.withColumn("_rank", F.row_number().over(per_instant))
         .where("_rank = 1")
         .drop("_rank")
-        .withColumn("_day", F.to_date("profile_updated_ts"))
     )
-    in_day = Window.partitionBy(*keys, "_day").orderBy("profile_updated_ts")
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-
-    day_last = deduped.groupBy(*keys, "_day").agg(F.max_by("record_hash", "profile_updated_ts").alias("_last_hash"))
-    day_prev = day_last.select(*keys, "_day", F.lag("_last_hash").over(by_day).alias("_prev_day_hash"))
-    versions = (
-        deduped.withColumn("_prev_in_day", F.lag("record_hash").over(in_day))
-        .join(day_prev, [*keys, "_day"])
-        .withColumn("_prev_hash", F.coalesce("_prev_in_day", "_prev_day_hash"))
-        .where(F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("record_hash")))
-    )
-
-    day_first = versions.groupBy(*keys, "_day").agg(F.min("profile_updated_ts").alias("_first_start"))
-    day_next = day_first.select(*keys, "_day", F.lead("_first_start").over(by_day).alias("_next_day_start"))
-    ended = (
-        versions.withColumn("_next_in_day", F.lead("profile_updated_ts").over(in_day))
-        .join(day_next, [*keys, "_day"])
-        .withColumn("effective_end", F.coalesce("_next_in_day", "_next_day_start"))
+    day = F.to_date("profile_updated_ts")
+    versions = ordered.previous_value(deduped, keys, "profile_updated_ts", day, "record_hash", "_prev_hash").where(
+        F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("record_hash"))
     )
+    ended = ordered.next_value(versions, keys, "profile_updated_ts", day, "profile_updated_ts", "effective_end")
     return ended.select(
         "customer_id",
         "country",
@@ -193,17 +179,12 @@ def open_changed(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 def tier_transitions_by_month(history: DataFrame) -> DataFrame:
     """Counts of customers moving from one tier to another, per UTC month of the move."""
-    w = Window.partitionBy("customer_id").orderBy("effective_start")
-    moves = (
-        history.select(
-            "customer_id",
-            "effective_start",
-            F.col("loyalty_tier").alias("to_tier"),
-            F.lag("loyalty_tier").over(w).alias("from_tier"),
-            F.row_number().over(w).alias("_n"),
-        )
-        .where((F.col("_n") > 1) & ~F.col("from_tier").eqNullSafe(F.col("to_tier")))
-    )
+    ranked = history.select("customer_id", "effective_start", F.col("loyalty_tier").alias("to_tier"))
+    day = F.to_date("effective_start")
+    with_prev = ordered.previous_value(ranked, ["customer_id"], "effective_start", day, "to_tier", "from_tier")
+    # The previous version exists exactly when some earlier start exists.
+    with_first = ordered.max_before(with_prev, ["customer_id"], "effective_start", day, F.col("effective_start"), "_earlier")
+    moves = with_first.where(F.col("_earlier").isNotNull() & ~F.col("from_tier").eqNullSafe(F.col("to_tier")))
     return moves.groupBy(
         F.trunc(F.to_date("effective_start"), "month").alias("month"), "from_tier", "to_tier"
     ).agg(F.count(F.lit(1)).alias("transitions"))

@@ -7,10 +7,11 @@ needs its own grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.payload import field_text, is_json_object, parse_fields
+from tillstream.operators import ordered
 from tillstream.sources.bronze import spread
 
 # Check names, as they appear in the report.
@@ -116,15 +117,16 @@ def scd_integrity(history: DataFrame) -> DataFrame:
         & (F.col("effective_end").isNull() | (F.col("effective_end") > F.col("effective_start")))
     )
     far = F.lit("9999-12-31 23:59:59").cast("timestamp")
-    w = (
-        Window.partitionBy("customer_id")
-        .orderBy("effective_start", "effective_end")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Ranges in start order overlap exactly when a start lies before the latest earlier end.
+    ordered_ranges = ranged.withColumn(
+        "_order", F.struct("effective_start", F.coalesce("effective_end", far), "record_hash", "ingestion_timestamp")
+    )
+    with_earlier = ordered.max_before(
+        ordered_ranges, ["customer_id"], "_order", F.to_date("effective_start"),
+        F.coalesce(F.col("effective_end"), far), "_earlier_end",
     )
-    earlier_end = F.max(F.coalesce(F.col("effective_end"), far)).over(w)
     overlapping = (
-        ranged.select("customer_id", (F.col("effective_start") < earlier_end).alias("_overlap"))
-        .where("_overlap")
+        with_earlier.where(F.col("effective_start") < F.col("_earlier_end"))
         .select("customer_id")
         .distinct()
         .agg(F.count(F.lit(1)).alias("scd_no_overlap"))

@@ -26,7 +26,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators import customers, normalize, quality, versions
+from tillstream.operators import customers, normalize, ordered, quality, versions
 from tillstream.plans import jobs
 from tillstream.sources.bronze import Bronze, ingested_by
 from tillstream.sources.tables import Lakehouse
@@ -67,16 +67,18 @@ def run_reports(silver: DataFrame, crm_raw: DataFrame, first: datetime, last: da
     )
     gold_flags = ["f_tid", "f_customer", "f_amount", "f_quantity"]
 
-    staged = customers.stage_crm(crm_raw.where(F.col("ingestion_timestamp") <= F.lit(last))).where(
-        F.col("customer_id").isNotNull()
+    staged = (
+        customers.stage_crm(crm_raw.where(F.col("ingestion_timestamp") <= F.lit(last)))
+        .where(F.col("customer_id").isNotNull())
+        .withColumn("_key_arrival", F.struct("ingestion_timestamp", "profile_updated_ts", "loyalty_tier", "country"))
     )
-    by_arrival = Window.partitionBy("customer_id").orderBy("ingestion_timestamp", "profile_updated_ts", "loyalty_tier")
+    # A CRM row makes its customer's current version from its arrival until a row
+    # with a later (update time, ingestion time) arrives.
     key = F.struct("profile_updated_ts", "ingestion_timestamp")
-    leaders = (
-        staged.withColumn("_best", F.max(key).over(by_arrival.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("_best") == key)
-        .withColumn("_next", F.lead("ingestion_timestamp").over(by_arrival))
-    )
+    arrival_day = F.to_date("ingestion_timestamp")
+    ranked = ordered.max_before(staged.withColumn("_key", key), ["customer_id"], "_key_arrival", arrival_day, F.col("_key"), "_best")
+    leaders = ranked.where(F.col("_best").isNull() | (F.col("_key") > F.col("_best")))
+    leaders = ordered.next_value(leaders, ["customer_id"], "_key_arrival", arrival_day, "ingestion_timestamp", "_next")
     tier = F.col("loyalty_tier")
     profile_events = leaders.select(
         _next_midnight(F.col("ingestion_timestamp")).alias("start_run"),
