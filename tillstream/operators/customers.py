@@ -18,6 +18,7 @@ from tillstream.functions.payload import field_text, first_digits, is_json_objec
 from tillstream.functions.temporal import instant, strict_date
 from tillstream.operators import ordered
 from tillstream.schemas import CRM_STAGING_COLUMNS, HISTORY_COLUMNS
+from tillstream.session import materialize
 from tillstream.sources.bronze import spread
 
 # The tier field was renamed twice; the first non-null of these names wins.
@@ -84,10 +85,8 @@ def history_from_changes(changes: DataFrame, by: tuple[str, ...] = ()) -> DataFr
     per_instant = Window.partitionBy(*keys, "profile_updated_ts").orderBy(
         F.col("ingestion_timestamp").desc(), *[F.col(c).desc_nulls_last() for c in rest]
     )
-    deduped = (
-        rows.withColumn("_rank", F.row_number().over(per_instant))
-        .where("_rank = 1")
-        .drop("_rank")
+    deduped = materialize(
+        rows.withColumn("_rank", F.row_number().over(per_instant)).where("_rank = 1").drop("_rank")
     )
     day = F.to_date("profile_updated_ts")
     versions = ordered.previous_value(deduped, keys, "profile_updated_ts", day, "record_hash", "_prev_hash").where(
@@ -179,7 +178,7 @@ def open_changed(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 def tier_transitions_by_month(history: DataFrame) -> DataFrame:
     """Counts of customers moving from one tier to another, per UTC month of the move."""
-    ranked = history.select("customer_id", "effective_start", F.col("loyalty_tier").alias("to_tier"))
+    ranked = materialize(history.select("customer_id", "effective_start", F.col("loyalty_tier").alias("to_tier")))
     day = F.to_date("effective_start")
     with_prev = ordered.previous_value(ranked, ["customer_id"], "effective_start", day, "to_tier", "from_tier")
     # The previous version exists exactly when some earlier start exists.

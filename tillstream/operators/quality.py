@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.payload import field_text, is_json_object, parse_fields
 from tillstream.operators import ordered
+from tillstream.session import materialize
 from tillstream.sources.bronze import spread
 
 # Check names, as they appear in the report.
@@ -112,7 +113,7 @@ def scd_integrity(history: DataFrame) -> DataFrame:
     )
 
     # Empty or inverted ranges contain no instant, so they cannot overlap anything.
-    ranged = history.where(
+    ranged = materialize(history).where(
         F.col("effective_start").isNotNull()
         & (F.col("effective_end").isNull() | (F.col("effective_end") > F.col("effective_start")))
     )

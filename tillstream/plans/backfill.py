@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import customers, normalize, ordered, quality, versions
 from tillstream.plans import jobs
+from tillstream.session import materialize
 from tillstream.sources.bronze import Bronze, ingested_by
 from tillstream.sources.tables import Lakehouse
 
@@ -67,7 +68,7 @@ def run_reports(silver: DataFrame, crm_raw: DataFrame, first: datetime, last: da
     )
     gold_flags = ["f_tid", "f_customer", "f_amount", "f_quantity"]
 
-    staged = (
+    staged = materialize(
         customers.stage_crm(crm_raw.where(F.col("ingestion_timestamp") <= F.lit(last)))
         .where(F.col("customer_id").isNotNull())
         .withColumn("_key_arrival", F.struct("ingestion_timestamp", "profile_updated_ts", "loyalty_tier", "country"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Every timestamp in the pipeline is an instant; dates are UTC calendar dates.
 _SETTINGS = {
@@ -42,6 +42,20 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a plan reads the same expensive rows in several branches (a
+    self-join with per-bucket summaries): without it each branch would parse
+    and shuffle the raw rows again.  The checkpoint also cuts the lineage,
+    so a lost executor does not force recomputing the rows from raw data.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{state_root(df.sparkSession)}/tillstream/_rdd_checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_state_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the state root for one run of a job."""
     return f"{state_root(spark)}/tillstream/{name}-{uuid.uuid4().hex[:12]}"
