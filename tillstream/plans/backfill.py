@@ -121,7 +121,7 @@ def _label(run: datetime) -> str:
 
 
 def _reported_runs(lake: Lakehouse) -> set[str]:
-    fs, base = lake._fs(lake.path("dq_reports"))
+    fs, base = lake.filesystem(lake.path("dq_reports"))
     if not fs.exists(base):
         return set()
     return {

@@ -41,7 +41,7 @@ def stage_all(lake: Lakehouse, crm_raw: DataFrame) -> None:
 
 
 def completed_batches(lake: Lakehouse) -> set[date]:
-    fs, base = lake._fs(_path(lake, LOG))
+    fs, base = lake.filesystem(_path(lake, LOG))
     if not fs.exists(base):
         return set()
     done = set()

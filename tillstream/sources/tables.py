@@ -94,14 +94,15 @@ class Lakehouse:
     def staging_path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
-    def _fs(self, path: str):
+    def filesystem(self, path: str):
+        """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
     def exists(self, table: str) -> bool:
         """True once the table folder holds committed data (files, partitions or a stream log)."""
-        fs, base = self._fs(self.path(table))
+        fs, base = self.filesystem(self.path(table))
         if not fs.exists(base):
             return False
         for status in fs.listStatus(base):
@@ -172,7 +173,7 @@ class Lakehouse:
 
     def _versions(self, table: str) -> list[str]:
         jvm = self.spark.sparkContext._jvm
-        fs, base = self._fs(self.path(table))
+        fs, base = self.filesystem(self.path(table))
         if not fs.exists(base):
             return []
         done = []
