@@ -188,3 +188,17 @@ def test_report_checks_on_real_tables(spark, small):
     report = quality.dq_report(layers.gold(b), layers.profiles(b)).collect()
     assert len(report) == 6
     assert {r.check_name for r in report if r.issue_count == 0} >= {quality.UNIQUE_TRANSACTION_ID}
+
+
+def test_catalog_tables_serve_the_lakehouse(spark, scratch, small):
+    from tillstream.sources import tables
+
+    lake = Lakehouse(spark, scratch)
+    names = tables.create_layer_tables(lake)
+    assert "gold.transactions" in names and "silver.customer_profiles_scd" in names
+    jobs.replay_bronze(lake, layers.bronze(spark, small), "2025-01-01T00:00:00Z")
+    tables.refresh_catalog(lake)
+    assert _rows(spark.table("gold.transactions").select(*lake.read("gold_transactions").columns)) == _rows(
+        lake.read("gold_transactions")
+    )
+    assert spark.table("gold.customer_profiles").count() == lake.read("customer_profiles").count()

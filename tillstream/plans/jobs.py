@@ -17,7 +17,7 @@ from tillstream.operators.quality import QualityGateError, enforce_gate
 from tillstream.schemas import GOLD_TRANSACTION_COLUMNS, SILVER_TRANSACTION_COLUMNS
 from tillstream.session import configure
 from tillstream.sources.bronze import Bronze, ingested_by
-from tillstream.sources.tables import Lakehouse
+from tillstream.sources.tables import Lakehouse, point_snapshot
 from tillstream.sources.views import register_views
 
 
@@ -130,10 +130,17 @@ def candidate_profiles(lake: Lakehouse, gold: DataFrame, as_of: str, months: int
 
 def publish_profiles(lake: Lakehouse, as_of: str, months: int = 6) -> DataFrame:
     profiles = candidate_profiles(lake, lake.read("gold_transactions"), as_of, months)
-    lake.publish_snapshot("customer_profiles", profiles)
+    _publish(lake, profiles)
     return lake.read("customer_profiles")
 
 
+def _publish(lake: Lakehouse, profiles: DataFrame) -> None:
+    """Write a new snapshot version and, when the catalog table exists, switch it over."""
+    version = lake.publish_snapshot("customer_profiles", profiles)
+    if lake.spark.catalog.tableExists("gold.customer_profiles"):
+        point_snapshot(lake, version)
+
+
 def write_report(lake: Lakehouse, report: DataFrame, as_of: str) -> list:
     """Store one run's report (replacing an earlier attempt of the same run) and return its rows."""
     run = _naive_utc(as_of)
@@ -187,7 +194,7 @@ def daily_refresh(
     if gate:
         enforce_gate(rows)
     lake.replace_partitions("gold_transactions", staged, touched)
-    lake.publish_snapshot("customer_profiles", candidate_profiles(lake, lake.read("gold_transactions"), as_of, months))
+    _publish(lake, candidate_profiles(lake, lake.read("gold_transactions"), as_of, months))
     return rows
 
 

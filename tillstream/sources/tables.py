@@ -199,3 +199,61 @@ class Lakehouse:
         target = f"{self.path(table)}/version={stamp}-{uuid.uuid4().hex[:8]}"
         write_clustered(df, target, None, cluster, mode="errorifexists")
         return target
+
+
+# Catalog names of the layer tables: (database, table) -> lakehouse table.
+CATALOG = {
+    ("bronze", "pos_raw"): "pos_raw",
+    ("bronze", "ecom_raw"): "ecom_raw",
+    ("bronze", "crm_raw"): "crm_raw",
+    ("bronze", "inventory_raw"): "inventory_raw",
+    ("silver", "transactions"): "transactions",
+    ("silver", "customer_profiles_scd"): "customer_profiles_scd",
+    ("gold", "transactions"): "gold_transactions",
+    ("gold", "customer_profiles"): "customer_profiles",
+}
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def create_layer_tables(lake: Lakehouse) -> list[str]:
+    """Create the three layer databases and their tables in the catalog, where absent.
+
+    Tables are external Parquet tables over the lakehouse folders, so data
+    written by the jobs is what the catalog serves.  The Gold customer
+    snapshot table points at the newest complete version (see
+    ``point_snapshot``).
+    """
+    spark = lake.spark
+    created = []
+    for database in ("bronze", "silver", "gold"):
+        location = _quote(f"{lake.root.rstrip('/')}/_catalog/{database}.db")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+    for (database, name), table in CATALOG.items():
+        _, partition, _, ddl = LAYOUT[table]
+        columns = ddl + (f", {partition} date" if partition in ("ingestion_date", "effective_start_date") else "")
+        partitioned = f" PARTITIONED BY ({partition})" if partition else ""
+        location = lake.path(table) if table != "customer_profiles" else lake.path(table) + "/_empty"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet{partitioned} "
+            f"LOCATION {_quote(location)}"
+        )
+        created.append(f"{database}.{name}")
+    return created
+
+
+def point_snapshot(lake: Lakehouse, version_path: str) -> None:
+    """Switch the catalog's Gold customer snapshot to a complete version in one step."""
+    lake.spark.sql(f"ALTER TABLE gold.customer_profiles SET LOCATION {_quote(version_path)}")
+
+
+def refresh_catalog(lake: Lakehouse) -> None:
+    """Make the catalog see partitions and files written by path since the last refresh."""
+    for (database, name), table in CATALOG.items():
+        if table == "customer_profiles" or not lake.exists(table):
+            continue
+        if LAYOUT[table][1]:
+            lake.spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
+        lake.spark.sql(f"REFRESH TABLE {database}.{name}")
