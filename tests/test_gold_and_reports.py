@@ -11,6 +11,8 @@ from tillstream.functions.measures import exact_percent_change
 from tillstream.operators import analytics, quality, versions
 from tillstream.schemas import GOLD_TRANSACTION_SCHEMA, SILVER_TRANSACTION_SCHEMA
 
+# Transactions and profiles here are made up for the test.
+
 
 def _gold(spark, rows):
     return spark.createDataFrame(rows, GOLD_TRANSACTION_SCHEMA)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import customers, quality
 
+# Customer rows here are made up for the test.
+
 STAGED = (
     "customer_id bigint, country string, registration_date date, loyalty_tier string, "
     "profile_updated_ts timestamp, ingestion_timestamp timestamp"

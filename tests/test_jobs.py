@@ -17,6 +17,9 @@ from tillstream.sources import landing
 from tillstream.sources.tables import Lakehouse
 from tillstream.streaming import pos
 
+# Export lines, payloads and messages built here are made up for the test; some are
+# deliberately malformed.
+
 LINES = "file_name string, line_number int, line string"
 BOM = "﻿"
 

@@ -10,6 +10,9 @@ from pyspark.errors import PySparkException
 
 from tillstream.operators import customers, inventory, normalize
 
+# Every payload in this module is made up for the test; some are deliberately malformed
+# (truncated, not JSON, wrong field types) to exercise the typing rules.
+
 RAW = "source_system string, payload string, ingestion_timestamp timestamp"
 RAW_FILE = "source_system string, payload string, file_date date, ingestion_timestamp timestamp"
 T0 = datetime(2024, 3, 2, 0, 0, 0)
