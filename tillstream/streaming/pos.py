@@ -21,6 +21,8 @@ from tillstream.schemas import SILVER_TRANSACTION_COLUMNS
 from tillstream.sources.tables import Lakehouse
 
 MESSAGE_SCHEMA = "message_id string, publish_time timestamp, ordering_key string, data string"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_messages(spark: SparkSession, folder: str, name: str = "pos_messages.parquet", per_batch: int | None = None) -> DataFrame:
@@ -65,6 +67,10 @@ def dedupe_messages(messages: DataFrame, lake: Lakehouse, checkpoint: str, avail
     The set of seen ids lives in the checkpointed state store; no watermark
     is set because no message may be dropped for lateness.
     """
+    spark = messages.sparkSession
+    if not spark.conf.get(STATE_PROVIDER_KEY, None):
+        # The seen-id state grows with the stream; RocksDB keeps it off the JVM heap.
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     unique = messages.dropDuplicates(["message_id"])
     writer = (
         unique.writeStream.format("parquet")
