@@ -70,14 +70,13 @@ def upsert_newer(
     key: str = "transaction_id",
     version: str = "ingestion_timestamp",
     columns: tuple[str, ...] = GOLD_TRANSACTION_COLUMNS,
-    with_change_flag: bool = False,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` by key.
 
     Unseen ids are inserted; an id in both takes every non-key column from the
-    source only when the source version is strictly greater; nothing is
-    deleted.  With ``with_change_flag`` a boolean ``_changed`` column marks rows
-    inserted or replaced, and ``_old_<partition>`` helpers are left to callers.
+    source only when the source version is strictly greater (a NULL source
+    value overwrites); nothing is deleted.  Merging the same source again
+    changes nothing.
     """
     values = [c for c in columns if c != key]
     t = target.select(F.col(key), F.struct(*values).alias("_t"))
@@ -86,12 +85,8 @@ def upsert_newer(
     take_source = F.col("_t").isNull() | (
         F.col("_s").isNotNull() & (F.col(f"_s.{version}") > F.col(f"_t.{version}"))
     )
-    chosen = F.when(take_source, F.col("_s")).otherwise(F.col("_t"))
-    out = joined.select(F.col(key), chosen.alias("_row"), take_source.alias("_changed"), F.col("_t").alias("_old"))
-    cols = [F.col(key)] + [F.col(f"_row.{c}").alias(c) for c in values]
-    if with_change_flag:
-        return out.select(*cols, "_changed", "_old")
-    return out.select(*cols)
+    chosen = joined.select(F.col(key), F.when(take_source, F.col("_s")).otherwise(F.col("_t")).alias("_row"))
+    return chosen.select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def append_new_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
