@@ -10,10 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tillstream.operators import customers, quality, versions
+from tillstream.operators import customers, normalize, quality, versions
 from tillstream.operators.quality import QualityGateError
 from tillstream.plans import backfill, history_batches, jobs, layers
-from tillstream.sources import landing
+from tillstream.sources import landing, tables
 from tillstream.sources.tables import Lakehouse
 from tillstream.streaming import pos
 
@@ -163,8 +163,6 @@ def test_stream_refresh_is_latest_per_id_and_replay_safe(spark, scratch, small):
     raw = spark.read.parquet(f"{small}/pos_messages.parquet").select(
         F.lit("POS").alias("source_system"), F.col("data").alias("payload"), F.col("publish_time").alias("ingestion_timestamp")
     )
-    from tillstream.operators import normalize
-
     expected = versions.latest_wins(normalize.normalize_pos(raw))
     assert table.count() == expected.count()
     assert table.select("transaction_id").distinct().count() == table.count()
@@ -194,8 +192,6 @@ def test_report_checks_on_real_tables(spark, small):
 
 
 def test_catalog_tables_serve_the_lakehouse(spark, scratch, small):
-    from tillstream.sources import tables
-
     lake = Lakehouse(spark, scratch)
     names = tables.create_layer_tables(lake)
     assert "gold.transactions" in names and "silver.customer_profiles_scd" in names
