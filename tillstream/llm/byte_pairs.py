@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.tokenizers import SPLIT_PATTERN, token_ranks
 
-_CODEC = pa.Codec("zstd", 1)
+#: Bytes of text in a block, at most, unless one text has more.
+BLOCK_BYTES = 1 << 24
+_CODEC = pa.Codec("zstd", 6)
 _LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 #: The split pattern for texts in Latin letters and ASCII digits, for the faster engine.
 _LATIN_SPLIT = re.compile(rf" ?[{_LATIN}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+")
@@ -67,20 +69,26 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
 def _split_block(block: int, keys: pa.Array, texts: pa.Array, parts: int) -> Iterator[dict]:
     """The rows of a block: its distinct words by part, then its keys with the number and the positions of their words."""
     known: defaultdict[str, int] = defaultdict(count().__next__)
-    places = [np.zeros(0, np.uint32)]
+    places, sizes = [np.zeros(0, np.uint32)], []
     for text in texts:
         words = split_words(text.as_py() or "")
         places.append(np.fromiter(map(known.__getitem__, words), np.uint32, len(words)))
+        sizes.append(len(words))
+    places = np.concatenate(places)
+    # Places are by frequency, as small numbers take less room.
+    by_use = np.argsort(-np.bincount(places, minlength=len(known)), kind="stable")
+    place = np.empty(len(known), np.uint32)
+    place[by_use] = np.arange(len(known))
     held = [word.encode() for word in known]
+    held = [held[i] for i in by_use]
     part = np.fromiter((crc32(word) % parts for word in held), np.int64, len(held))
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
     for number in np.flatnonzero(np.diff(bounds)).tolist():
         own = order[bounds[number] : bounds[number + 1]]
         words = [held[i] for i in own]
-        yield {"block": block, "part": number, "sizes": pack_numbers(np.array([len(word) for word in words])), "places": pack_numbers(own), "data": b"".join(words)}
-    sizes = np.array([len(each) for each in places[1:]])
-    yield {"block": block, "part": parts + block % parts, "keys": keys, "sizes": pack_numbers(sizes), "data": pack_numbers(np.concatenate(places))}
+        yield {"block": block, "part": number, "sizes": pack_numbers(np.array([len(word) for word in words])), "places": pack_numbers(own), "data": _CODEC.compress(b"".join(words), asbytes=True)}
+    yield {"block": block, "part": parts + block % parts, "keys": keys, "sizes": pack_numbers(np.array(sizes)), "data": pack_numbers(place[places])}
 
 
 def _encode_words(ranks: bytes, rows: list[dict]) -> None:
@@ -90,7 +98,8 @@ def _encode_words(ranks: bytes, rows: list[dict]) -> None:
     found = []
     for row in rows:
         ends = np.cumsum(unpack_numbers(row["sizes"]), dtype=np.int64).tolist()
-        words = [row["data"][start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        data = _CODEC.decompress(row["data"], ends[-1], asbytes=True)
+        words = [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
         found.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
     ids = pa.array([encoding.encode_ordinary(word.decode()) for word in known], pa.list_(pa.uint32()))
     sizes = ids.value_lengths().to_numpy()
@@ -132,9 +141,11 @@ def encode_texts(documents: DataFrame, ranks: bytes, key: str = "doc_id", text:
     kind = source.schema["key"].dataType.simpleString()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(batches, first):
-            yield _as_batch(list(_split_block(block, batch["key"], batch["text"], parts)), batch.schema.field("key").type)
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in _slices(batch):
+                yield _as_batch(list(_split_block(block, part["key"], part["text"], parts)), batch.schema.field("key").type)
+                block += 1
 
     def encode(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -146,6 +157,7 @@ def encode_texts(documents: DataFrame, ranks: bytes, key: str = "doc_id", text:
     def join(table: pa.Table) -> pa.Table:
         keys, sizes, ids = _join_block(table.to_pylist())
         ends = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
+        pa.default_memory_pool().release_unused()
         packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
         return pa.table({"key": pa.array(keys, table.schema.field("keys").type.value_type), "n_tokens": pa.array(sizes, pa.int64()), "ids": packed})
 
@@ -154,6 +166,17 @@ def encode_texts(documents: DataFrame, ranks: bytes, key: str = "doc_id", text:
     return blocks.groupBy("block").applyInArrow(join, f"key {kind}, n_tokens long, ids binary").withColumnRenamed("key", key)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with at most BLOCK_BYTES of text each, or with one text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        taken = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, taken + BLOCK_BYTES, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def _as_batch(rows: list[dict], key: pa.DataType) -> pa.RecordBatch:
     columns = {"block": pa.int64(), "part": pa.int32(), "keys": pa.list_(key), "sizes": pa.binary(), "places": pa.binary(), "data": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array([row.get(name) for row in rows], kind) for name, kind in columns.items()], list(columns))
@@ -170,11 +193,11 @@ def decode_tokens(ids: Column | str, ranks: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _token_bytes(ranks)
         for packed in batches:
-            data = packed.fill_null(b"").to_pylist()
-            joined = table.take(pa.array(np.frombuffer(b"".join(data), dtype="<u4")))
-            ends = np.cumsum([0, *(len(each) // 4 for each in data)])
-            offsets = np.frombuffer(joined.buffers()[1], dtype=np.int32)[ends] if len(joined) else np.zeros(len(data) + 1, np.int32)
-            out = pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(np.ascontiguousarray(offsets)), joined.buffers()[2]])
+            bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset :][: len(packed) + 1]
+            numbers = np.frombuffer(packed.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]].view("<u4")
+            joined = table.take(pa.array(numbers))
+            ends = np.frombuffer(joined.buffers()[1], np.int32)[(bounds - bounds[0]) // 4] if len(joined) else np.zeros(len(packed) + 1, np.int32)
+            out = pa.Array.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(np.ascontiguousarray(ends)), joined.buffers()[2]])
             yield pc.if_else(packed.is_valid(), out, None)
 
     return decode(ids)

@@ -18,9 +18,13 @@ END_OF_TEXT = 50256
 #: Tokens a model reads at once, and in one training batch.
 CONTEXT, BATCH_TOKENS = 4096, 1 << 19
 SHARDS = 8
+#: Bytes of text or token ids that Python workers take at a time.
+BATCH_BYTES = 1 << 24
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    # Python workers hold several copies of a batch.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

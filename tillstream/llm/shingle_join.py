@@ -37,6 +37,8 @@ CELL_SHINGLES = 2_000_000
 #: Texts of a divided group that all its cells hold, so that what links to them is linked across cells.
 PIVOTS = 32
 LEAF = 32
+#: Slots of the table that tells which texts may have a candidate.
+KEY_SLOTS = 1 << 22
 _BITS = 1 << 16
 
 
@@ -87,7 +89,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         full = np.flatnonzero(np.diff(bounds))
         content = sums[bounds[full + 1]] - sums[bounds[full]]
         keys.append(mix(content + mix(full.astype(np.uint64) + np.uint64(number << 40))))
-        if segments - len(full) >= segments - differing:
+        if len(full) <= differing:
             keys.append(mix(np.array([number], np.uint64)))
     return np.concatenate(keys)
 
@@ -238,7 +240,23 @@ def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
         smallest = np.concatenate([keys[first + link_sets(sets[first:last], percent)] for first, last in zip(bounds[:-1], bounds[1:], strict=True)])
         return pa.table({"a": keys, "b": smallest}).filter(pa.array(keys != smallest))
 
-    return texts.join(members, "key").select("cell", "group", "key", "text").groupBy("cell").applyInArrow(link, "a long, b long")
+    return _probable(texts, members).join(members, "key").select("cell", "group", "key", "text").groupBy("cell").applyInArrow(link, "a long, b long")
+
+
+def _probable(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of members and a few others, so that fewer are shuffled: a table of fixed size marks hashes of keys."""
+    slot = lambda key: F.pmod(F.xxhash64(key), F.lit(KEY_SLOTS))
+    marked = np.zeros(KEY_SLOTS, dtype=bool)
+    marked[members.select(slot("key").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    packed = np.packbits(marked)
+
+    @F.arrow_udf("boolean")
+    def is_marked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for slots in batches:
+            places = slots.to_numpy()
+            yield pa.array((packed[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1)
+
+    return texts.where(is_marked(slot("key")))
 
 
 def shingle_groups(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -266,9 +284,10 @@ def shingle_groups(documents: DataFrame, words: int = 5, percent: int = 80, key:
 def _link_groups(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within the groups of (key, group, shingles) that connect all that links connect.
 
-    Small groups share cells. A group too large for one cell is dealt into several that all hold its pivots. What then is
+    Small groups share cells. Large ones are cut by size. A group that is still too large for one cell is dealt into several that all hold its pivots. What then is
     not linked to the largest part of the group is compared with the whole group.
     """
+    members = _by_size(members, percent)
     sizes = members.groupBy("group").agg(F.sum("shingles").alias("all"))
     total = sizes.agg(F.sum("all")).first()[0] or 0
     small = F.pmod(F.xxhash64("group"), F.lit(1 + total // CELL_SHINGLES))
@@ -285,13 +304,26 @@ def _link_groups(members: DataFrame, texts: DataFrame, words: int, percent: int)
 
     found = divided.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     largest = found.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    rest = materialize(found.join(largest, "group").where("component <> main").select("key", "group", "parts", "shingles", F.pmod(F.xxhash64("key", F.lit(1)), "parts").alias("rest")))
-    blocks = rest.select("group", "rest").distinct()
-    asked = rest.select("key", "group", "rest", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    answering = divided.select("key", "group", "part").join(blocks, "group")
-    both = asked.unionByName(answering).distinct().select("key", "group", _cell("group", "part", F.col("rest") + 1))
+    rest = materialize(found.join(largest, "group").where("component <> main").select("key", "group", "parts", "shingles"))
+    blocks = rest.groupBy("group").agg(F.ceil(F.sum("shingles") / CELL_SHINGLES).alias("blocks"))
+    asked = rest.join(blocks, "group").select("key", "group", F.pmod(F.xxhash64("key", F.lit(1)), "blocks").alias("rest"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    answering = divided.join(blocks, "group").select("key", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("rest"), "part")
+    both = asked.unionByName(answering.select(asked.columns)).distinct().select("key", "group", _cell("group", "part", F.col("rest") + 1))
     return links.unionByName(materialize(_links(both, texts, words, percent)))
 
 
+def _by_size(members: DataFrame, percent: int) -> DataFrame:
+    """Members with groups too large for one cell cut by size into groups that overlap, so that links stay inside one.
+
+    Sizes go in steps of the most by which two sets that link differ. A group holds two neighbouring steps.
+    """
+    large = members.groupBy("group").agg((F.sum("shingles") > CELL_SHINGLES).alias("large"))
+    members = members.join(large, "group")
+    step = F.floor(F.log(F.col("shingles").cast("double")) / (log(100 / percent) * 1.0001))
+    cut = members.where("large").select("key", "group", "shingles", F.explode(F.array(step - 1, step)).alias("step"))
+    cut = cut.select("key", F.xxhash64("group", "step").alias("group"), "shingles")
+    return materialize(members.where("not large").select("key", "group", "shingles").unionByName(cut))
+
+
 def _cell(group: str, part: str, rest: Column) -> Column:
     return F.struct(F.col(group).alias("group"), F.col(part).alias("part"), rest.cast("long").alias("rest")).alias("cell")
