@@ -110,7 +110,7 @@ def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, known: np.ndarray, fa
     return FactorizationMachine(known, place, bias, weights, vectors)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = MAX_TRAINING_ROWS, least_evidence: float = 3.5) -> FactorizationMachine:
+def train(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = MAX_TRAINING_ROWS, least_evidence: float = 3.0) -> FactorizationMachine:
     """Fits a machine to labelled texts (1 toxic, 0 not; rows without a label are left out).
 
     At most `max_rows` of them are used. Executors hash the terms; the driver receives the slots that say something
