@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(38,9)"
-CORRUPT_FIELD = "_corrupt_record"
+# Payloads are parsed as the value of this field.
+WRAPPED = "v"
+WRAPPER_START = '{"v":'
+# Stands in for the fields when only the shape of a payload matters.
+NO_FIELD = "_"
+# Single quotes and NaN are no JSON.
+PARSER_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A JSON object ends with '}' (after optional white space).
-OBJECT_END = r"\}[ \t\r\n]*\z"
-JSON_BLANKS = " \t\r\n"
 _INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # An optionally signed run of ASCII digits and nothing else.
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
@@ -26,23 +29,20 @@ NUMBER_TEXT = r"\A[ ]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ ]*\z"
 
 
 def parse_fields(payload: Column, fields: list[str] | tuple[str, ...]) -> Column:
-    """Struct of the named top-level fields as variants, plus a corrupt-record marker."""
-    columns = [f"`{f}` variant" for f in dict.fromkeys(fields)] + [f"`{CORRUPT_FIELD}` string"]
-    schema = ", ".join(columns)
-    return F.from_json(payload, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+    """Struct of the named top-level fields as variants; NULL unless the payload is one well-formed JSON object.
 
+    The parser stops after the first value of a text.  Read as the value of a
+    field, the payload is followed by a closing brace, so anything after its
+    own end makes the whole unreadable.
+    """
+    columns = ", ".join(f"`{f}`: variant" for f in dict.fromkeys(fields or [NO_FIELD]))
+    wrapped = F.concat(F.lit(WRAPPER_START), payload, F.lit("}"))
+    return F.from_json(wrapped, f"{WRAPPED} struct<{columns}>", PARSER_OPTIONS).getField(WRAPPED)
 
-def is_json_object(payload: Column, parsed: Column) -> Column:
-    """True when the payload is a well-formed JSON object (never NULL).
 
-    The parser stops after the first value, so the text must also end with
-    the object's closing brace.
-    """
-    closes = F.rtrim(payload, F.lit(JSON_BLANKS)).endswith("}")
-    return F.coalesce(
-        parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & closes,
-        F.lit(False),
-    )
+def is_json_object(parsed: Column) -> Column:
+    """True when `parse_fields` found a well-formed JSON object (never NULL)."""
+    return parsed.isNotNull()
 
 
 def is_scalar(value: Column) -> Column:

@@ -6,6 +6,8 @@ today.  The readers below first require a full ISO-8601 shape.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ INSTANT_TEXT = (
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def instant_literal(value: datetime | str) -> Column:
+    """A fixed instant; a datetime without a zone is UTC, wherever the program runs."""
+    if isinstance(value, datetime):
+        value = (value if value.tzinfo else value.replace(tzinfo=timezone.utc)).isoformat()
+    return F.lit(value).cast("timestamp")
+
+
 def instant(text: Column, lenient: bool = False, what: str = "timestamp") -> Column:
     """Read an ISO-8601 instant.
 

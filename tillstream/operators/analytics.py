@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import exact_percent_change, net_amount
+from tillstream.functions.temporal import instant_literal
 
 def _sale() -> Column:
     return ~F.col("is_return")
@@ -121,8 +122,8 @@ def sales_by_tier_at_sale_time(latest: DataFrame, history: DataFrame, year: int
     linked = sales.where(F.col("customer_id").isNotNull() & F.col("sale_ts").isNotNull())
     unlinked = sales.where(F.col("customer_id").isNull() | F.col("sale_ts").isNull())
 
-    year_start = F.lit(datetime(year, 1, 1)).cast("timestamp")
-    last_instant = F.lit(datetime(year + 1, 1, 1)).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")
+    year_start = instant_literal(datetime(year, 1, 1))
+    last_instant = instant_literal(datetime(year + 1, 1, 1)) - F.expr("INTERVAL 1 MICROSECOND")
     first_month = F.trunc(F.to_date(F.greatest("effective_start", year_start)), "month")
     last_month = F.trunc(
         F.to_date(F.least(F.coalesce(F.col("effective_end") - F.expr("INTERVAL 1 MICROSECOND"), last_instant), last_instant)),
@@ -130,8 +131,8 @@ def sales_by_tier_at_sale_time(latest: DataFrame, history: DataFrame, year: int
     )
     versions = (
         history.where(
-            (F.col("effective_start") < F.lit(datetime(year + 1, 1, 1)))
-            & (F.col("effective_end").isNull() | (F.col("effective_end") > F.lit(datetime(year, 1, 1))))
+            (F.col("effective_start") < instant_literal(datetime(year + 1, 1, 1)))
+            & (F.col("effective_end").isNull() | (F.col("effective_end") > instant_literal(datetime(year, 1, 1))))
             & F.coalesce(F.col("effective_end") > F.col("effective_start"), F.lit(True))
         )
         .select(

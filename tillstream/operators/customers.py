@@ -37,7 +37,7 @@ def stage_crm(crm_raw: DataFrame, keep_file_date: bool = False) -> DataFrame:
     """
     p = F.col(_P)
     raw_id = field_text(p.getField("customer_id"))
-    usable = is_json_object(F.col("payload"), p) & raw_id.isNotNull()
+    usable = is_json_object(p) & raw_id.isNotNull()
     # Only rows that are kept may fail on an unreadable update time.
     updated = F.when(usable, instant(field_text(p.getField("updated_at")), what="CRM updated_at"))
     extra = [F.col("file_date").alias("file_date")] if keep_file_date else []

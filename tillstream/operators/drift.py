@@ -25,7 +25,7 @@ def crm_field_drift(crm_raw: DataFrame) -> DataFrame:
     p = F.col("_payload")
     objects = (
         crm_raw.select("file_date", "payload", parse_fields(F.col("payload"), []).alias("_payload"))
-        .where(is_json_object(F.col("payload"), p))
+        .where(is_json_object(p))
         .select("file_date", F.json_object_keys("payload").alias("_keys"))
     )
     known = F.array(*[F.lit(k) for k in KNOWN_CRM_FIELDS])

@@ -60,7 +60,7 @@ def _parsed(raw: DataFrame, feed: SalesFeed) -> DataFrame:
 
 
 def _usable(feed: SalesFeed) -> Column:
-    return is_json_object(F.col("payload"), F.col(_P)) & field_text(_f(feed.id_field)).isNotNull()
+    return is_json_object(F.col(_P)) & field_text(_f(feed.id_field)).isNotNull()
 
 
 def normalize_sales(raw: DataFrame, feed: SalesFeed, lenient: bool = False) -> DataFrame:
@@ -117,7 +117,7 @@ def silver_transactions(pos_raw: DataFrame, ecom_raw: DataFrame, lenient: bool =
 
 def rejected_sales(raw: DataFrame, feed: SalesFeed) -> DataFrame:
     """Raw rows normalisation drops, with the reason: 'not_object' or 'missing_id'."""
-    obj = is_json_object(F.col("payload"), F.col(_P))
+    obj = is_json_object(F.col(_P))
     return keep_typed(
         _parsed(raw, feed),
         ~_usable(feed),

@@ -155,7 +155,7 @@ def parse_health(raw: DataFrame, id_field: str | None) -> DataFrame:
         .select(
             "source_system",
             "ingestion_timestamp",
-            is_json_object(F.col("payload"), p).alias("_obj"),
+            is_json_object(p).alias("_obj"),
             no_id.alias("_no_id"),
         )
     )

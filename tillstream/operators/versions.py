@@ -6,11 +6,12 @@ version ingested last is the truth; sale time never orders versions.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.temporal import instant_literal
 from tillstream.schemas import GOLD_TRANSACTION_COLUMNS, SILVER_TRANSACTION_COLUMNS
 from tillstream.sources.bronze import ingested_by
 
@@ -39,9 +40,7 @@ def latest_wins(
 
 def cutoff(as_of: datetime | str, days: int) -> Column:
     """``as_of`` minus whole days, as a timestamp literal."""
-    if isinstance(as_of, datetime):
-        return F.lit(as_of - timedelta(days=days))
-    return F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
+    return instant_literal(as_of) - F.make_dt_interval(F.lit(days))
 
 
 def lookback_window(silver: DataFrame, as_of: datetime | str, days: int = 3) -> DataFrame:

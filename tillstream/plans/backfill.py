@@ -26,12 +26,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators import customers, normalize, ordered, quality, versions
+from tillstream.functions.temporal import instant_literal
+from tillstream.operators import customers, ordered, quality, versions
 from tillstream.plans import jobs
 from tillstream.session import materialize
-from tillstream.sources.bronze import Bronze, ingested_by
+from tillstream.sources.bronze import Bronze
 from tillstream.sources.tables import Lakehouse
 
+# Holds one folder for each run that a backfill has merged into Gold.
+COMPLETED = "backfilled_runs"
+
+
 def _next_midnight(ts: Column) -> Column:
     """The first midnight at or after an instant."""
     day = F.date_trunc("day", ts)
@@ -40,7 +45,7 @@ def _next_midnight(ts: Column) -> Column:
 
 def _flag_deltas(events: DataFrame, flags: list[str], first: datetime, last: datetime) -> DataFrame:
     """Per run, the change of each flag count, from rows visible over [start_run, end_run)."""
-    lo, hi = F.lit(first), F.lit(last)
+    lo, hi = instant_literal(first), instant_literal(last)
     visible = events.withColumn("start_run", F.greatest("start_run", lo)).where(
         (F.col("start_run") <= hi) & (F.col("end_run").isNull() | (F.col("start_run") < F.col("end_run")))
     )
@@ -54,8 +59,8 @@ def _flag_deltas(events: DataFrame, flags: list[str], first: datetime, last: dat
 def run_reports(silver: DataFrame, crm_raw: DataFrame, first: datetime, last: datetime, days: int = 3) -> DataFrame:
     """The check report of every run from ``first`` to ``last`` (midnights), one row per run and check."""
     spark = silver.sparkSession
-    lower = F.lit(first - timedelta(days=days))
-    rows = silver.where((F.col("ingestion_timestamp") >= lower) & (F.col("ingestion_timestamp") <= F.lit(last)))
+    lower = instant_literal(first - timedelta(days=days))
+    rows = silver.where((F.col("ingestion_timestamp") >= lower) & (F.col("ingestion_timestamp") <= instant_literal(last)))
     per_instant = versions.latest_wins(rows, ["transaction_id", "ingestion_timestamp"])
     nxt = F.lead("ingestion_timestamp").over(Window.partitionBy("transaction_id").orderBy("ingestion_timestamp"))
     gold_events = per_instant.select(
@@ -69,7 +74,7 @@ def run_reports(silver: DataFrame, crm_raw: DataFrame, first: datetime, last: da
     gold_flags = ["f_tid", "f_customer", "f_amount", "f_quantity"]
 
     staged = materialize(
-        customers.stage_crm(crm_raw.where(F.col("ingestion_timestamp") <= F.lit(last)))
+        customers.stage_crm(crm_raw.where(F.col("ingestion_timestamp") <= instant_literal(last)))
         .where(F.col("customer_id").isNotNull())
         .withColumn("_key_arrival", F.struct("ingestion_timestamp", "profile_updated_ts", "loyalty_tier", "country"))
     )
@@ -88,7 +93,7 @@ def run_reports(silver: DataFrame, crm_raw: DataFrame, first: datetime, last: da
     )
 
     n_runs = (last - first).days + 1
-    runs = spark.range(n_runs).select((F.lit(first) + F.make_dt_interval(F.col("id"))).alias("run"))
+    runs = spark.range(n_runs).select((instant_literal(first) + F.make_dt_interval(F.col("id"))).alias("run"))
     deltas = runs.join(_flag_deltas(gold_events, gold_flags, first, last), "run", "left").join(
         _flag_deltas(profile_events, ["f_tier"], first, last), "run", "left"
     )
@@ -120,8 +125,9 @@ def _label(run: datetime) -> str:
     return run.strftime("%Y%m%dT%H%M%S")
 
 
-def _reported_runs(lake: Lakehouse) -> set[str]:
-    fs, base = lake.filesystem(lake.path("dq_reports"))
+def _completed_runs(lake: Lakehouse) -> set[str]:
+    """Runs whose versions are in Gold. A report alone says nothing: blocked runs have one, too."""
+    fs, base = lake.filesystem(lake.path(COMPLETED))
     if not fs.exists(base):
         return set()
     return {
@@ -142,16 +148,13 @@ def backfill_daily_runs(
     """Gold and one report per run after catching up every midnight from ``start`` to ``end``."""
     first = jobs.as_instant(start).replace(tzinfo=None)
     last = jobs.as_instant(end).replace(tzinfo=None)
-    silver_rows = normalize.silver_transactions(ingested_by(bronze.pos_raw, end), ingested_by(bronze.ecom_raw, end))
-    if not lake.exists("transactions"):
-        lake.overwrite("transactions", silver_rows)
-    silver = lake.read("transactions")
+    silver = jobs.bronze_to_silver(lake, bronze, end)
 
     reports_path = lake.staging_path("backfill_reports")
     run_reports(silver, bronze.crm_raw, first, last, days).write.parquet(reports_path)
     reports = lake.spark.read.parquet(reports_path)
 
-    done = _reported_runs(lake)
+    done = _completed_runs(lake)
     all_runs = [first + timedelta(days=i) for i in range((last - first).days + 1)]
     previous = first - timedelta(days=days)
     lower_inclusive = True
@@ -162,8 +165,8 @@ def backfill_daily_runs(
             previous, lower_inclusive = chunk[-1], False
             continue
         ing = F.col("ingestion_timestamp")
-        after = ing >= F.lit(previous) if lower_inclusive else ing > F.lit(previous)
-        window = silver.where(after & (ing <= F.lit(chunk[-1])))
+        after = ing >= instant_literal(previous) if lower_inclusive else ing > instant_literal(previous)
+        window = silver.where(after & (ing <= instant_literal(chunk[-1])))
         jobs.merge_into_gold(lake, versions.to_gold_columns(versions.latest_wins(window)))
         (
             reports.where(F.col("run_as_of").isin(labels))
@@ -172,5 +175,7 @@ def backfill_daily_runs(
             .partitionBy("run_as_of")
             .parquet(lake.path("dq_reports"))
         )
+        completed = lake.spark.createDataFrame([(label, True) for label in labels], "run_as_of string, merged boolean")
+        completed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_as_of").parquet(lake.path(COMPLETED))
         previous, lower_inclusive = chunk[-1], False
     return lake.read("gold_transactions")

@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.temporal import instant_literal
+
 BRONZE_TABLES = ("pos_raw", "ecom_raw", "crm_raw", "inventory_raw")
 
 
@@ -34,7 +36,7 @@ def ingested_by(df: DataFrame, as_of: datetime | str | None) -> DataFrame:
     """Rows that had landed at or before ``as_of`` (all rows when it is None)."""
     if as_of is None:
         return df
-    return df.where(F.col("ingestion_timestamp") <= F.lit(as_of).cast("timestamp"))
+    return df.where(F.col("ingestion_timestamp") <= instant_literal(as_of))
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,7 @@ LAYOUT = {
     "gold_transactions": ("gold", "sale_date", ("product_id", "store_id", "customer_id"), schemas.GOLD_TRANSACTION_SCHEMA),
     "customer_profiles": ("gold", None, ("country", "loyalty_tier"), schemas.PROFILE_SCHEMA),
     "dq_reports": ("gold", "run_as_of", (), None),
+    "backfilled_runs": ("gold", "run_as_of", (), None),
     "stream_transactions": ("stream", "sale_date", ("store_id",), schemas.SILVER_TRANSACTION_SCHEMA),
     "stream_sales_by_store_day": ("stream", "sale_date", ("store_id",), None),
     "pos_messages_unique": ("stream", None, (), None),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillstream.functions.payload import CORRUPT_FIELD, OBJECT_END
+from tillstream.functions.payload import PARSER_OPTIONS, WRAPPED, WRAPPER_START
 from tillstream.functions.temporal import DATE_TEXT, INSTANT_TEXT
 from tillstream.operators.customers import CRM_FIELDS, TIER_FIELDS
 from tillstream.schemas import SILVER_TRANSACTION_COLUMNS
@@ -46,13 +46,10 @@ def latest_view_sql(silver_path: str) -> str:
 
 def staging_view_sql(crm_path: str) -> str:
     """SELECT of typed CRM staging rows over a raw CRM folder or file."""
-    schema = ", ".join([f"`{f}` variant" for f in CRM_FIELDS] + [f"`{CORRUPT_FIELD}` string"])
-    options = f"map('columnNameOfCorruptRecord', '{CORRUPT_FIELD}', 'mode', 'PERMISSIVE')"
+    schema = f"{WRAPPED} struct<" + ", ".join(f"`{f}`: variant" for f in CRM_FIELDS) + ">"
+    options = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in PARSER_OPTIONS.items()) + ")"
     raw_id = _field_text("customer_id")
-    usable = (
-        f"coalesce(_p IS NOT NULL AND _p.`{CORRUPT_FIELD}` IS NULL AND payload RLIKE {_literal(OBJECT_END)}, false) "
-        f"AND ({raw_id}) IS NOT NULL"
-    )
+    usable = f"_p IS NOT NULL AND ({raw_id}) IS NOT NULL"
     reg = _field_text("registration_date")
     upd = _field_text("updated_at")
     updated = (
@@ -71,7 +68,7 @@ def staging_view_sql(crm_path: str) -> str:
     )
     return (
         f"SELECT inline(CASE WHEN {usable} THEN array({row}) END) FROM "
-        f"(SELECT *, from_json(payload, {_literal(schema)}, {options}) AS _p FROM {_path(crm_path)})"
+        f"(SELECT *, from_json(concat({_literal(WRAPPER_START)}, payload, '}}'), {_literal(schema)}, {options}).{WRAPPED} AS _p FROM {_path(crm_path)})"
     )
 
 
