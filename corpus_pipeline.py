@@ -27,7 +27,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones does not hold for toxic. Texts that are null or empty stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    machine = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    machine = toxicity.train(docs, labels)
     score = toxicity.toxicity_score("text", machine)
     return docs.where((F.coalesce(F.length("text"), F.lit(0)) == 0) | (score < 0.5))
 

@@ -50,7 +50,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = _documents(spark, folder).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    machine = toxicity.train(documents.join(labels, "doc_id"))
+    machine = toxicity.train(documents, labels)
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score("text", machine).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.word_hashing import word_windows
+from tillstream.session import materialize
 
 #: Slots that terms are hashed into.
 SLOTS = 1 << 20
@@ -110,13 +111,26 @@ def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, known: np.ndarray, fa
     return FactorizationMachine(known, place, bias, weights, vectors)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = MAX_TRAINING_ROWS, least_evidence: float = 3.0) -> FactorizationMachine:
-    """Fits a machine to labelled texts (1 toxic, 0 not; rows without a label are left out).
+def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str, max_rows: int) -> DataFrame:
+    """At most `max_rows` labelled texts as (text, label), chosen by the hash of the key and stored once.
+
+    Labels are chosen before texts are read, so at most `max_rows` small rows go to every task and no text is shuffled
+    but those of the sample.
+    """
+    usable = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).cast("int").alias("__label"))
+    chosen = usable.orderBy(F.xxhash64(key), key, "__label").limit(max_rows)
+    texts = documents.select(key, F.col(text).cast("string").alias("text")).join(F.broadcast(chosen), key)
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    return materialize(texts.select("text", F.col("__label").alias("label")).limit(max_rows).repartition(tasks))
+
+
+def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label", max_rows: int = MAX_TRAINING_ROWS, least_evidence: float = 3.0) -> FactorizationMachine:
+    """Fits a machine to the texts that `labels` marks by key (1 toxic, 0 not; others are left out).
 
     At most `max_rows` of them are used. Executors hash the terms; the driver receives the slots that say something
     about toxicity (at least `least_evidence` standard errors) and which of them each document has.
     """
-    sample = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).limit(max_rows)
+    sample = labelled_sample(documents, labels, key, text, label, max_rows)
 
     def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
