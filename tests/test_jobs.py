@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tillstream import schemas
 from tillstream.operators import customers, normalize, quality, versions
 from tillstream.operators.quality import QualityGateError
 from tillstream.plans import backfill, history_batches, jobs, layers
@@ -176,6 +177,57 @@ def test_stream_refresh_is_latest_per_id_and_replay_safe(spark, scratch, small):
     )
 
 
+def _sale(spark, rows):
+    """Gold rows of (id, sale date, hour of ingestion); the other columns are empty."""
+    given = spark.createDataFrame(rows, "transaction_id string, day string, hour int")
+    known = {
+        "transaction_id": F.col("transaction_id"),
+        "sale_date": F.col("day").cast("date"),
+        "ingestion_timestamp": F.timestamp_seconds(F.col("hour") * 3600),
+    }
+    schema = spark.createDataFrame([], schemas.GOLD_TRANSACTION_SCHEMA).schema
+    return given.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+
+
+@pytest.mark.parametrize("stop", ["before the switch", "between dates", "with a date removed"])
+def test_stopped_merge_is_completed_by_the_next(spark, scratch, monkeypatch, stop):
+    lake = Lakehouse(spark, scratch)
+    jobs.merge_into_gold(lake, _sale(spark, [("moved", "2024-01-01", 1), ("kept", "2024-01-02", 1), (None, None, 1)]))
+    switch = Lakehouse._switch
+
+    def stopped(self, table, change):
+        if stop == "between dates":
+            switch(self, table, change | {"touched": []})
+        elif stop == "with a date removed":
+            shutil.rmtree(f"{self.path(table)}/sale_date=2024-01-02")
+        raise RuntimeError("stopped")
+
+    change = _sale(spark, [("moved", "2024-01-02", 2)])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Lakehouse, "_switch", stopped)
+        jobs.merge_into_gold(lake, change)
+    found = jobs.merge_into_gold(lake, change).select("transaction_id", F.col("sale_date").cast("string")).collect()
+    assert sorted(map(tuple, found), key=str) == [("kept", "2024-01-02"), ("moved", "2024-01-02"), (None, None)]
+    assert not lake.unfinished("switch-gold_transactions")
+
+
+def test_replay_after_a_stop_writes_the_totals(spark, scratch, small, monkeypatch):
+    lake = Lakehouse(spark, scratch)
+    messages = spark.read.parquet(f"{small}/pos_messages.parquet").limit(50)
+
+    def stopped(transactions):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(pos, "store_day_totals", stopped)
+        pos.merge_batch(lake, messages, with_totals=True)
+    pos.merge_batch(lake, messages, with_totals=True)
+    columns = ["store_id", "sale_date", "sales", "returns", "net_amount"]
+    totals = lake.read("stream_sales_by_store_day").select(*columns)
+    assert _rows(totals) == _rows(pos.store_day_totals(lake.read("stream_transactions")).select(*columns))
+    assert not lake.unfinished(pos.STALE_TOTALS)
+
+
 def test_dedup_keeps_one_row_per_message(spark, scratch, small):
     lake = Lakehouse(spark, scratch)
     pos.dedupe_messages(pos.read_messages(spark, small), lake, f"{scratch}/_checkpoints/dedup")

@@ -110,6 +110,7 @@ def plan_gold_merge(
 
 def merge_into_gold(lake: Lakehouse, source: DataFrame) -> DataFrame:
     """Merge versions into Gold by id (strictly newer wins) and rewrite touched partitions."""
+    lake.finish_switch("gold_transactions")
     content, touched = plan_gold_merge(lake.read("gold_transactions"), source)
     lake.replace_partitions("gold_transactions", content, touched)
     return lake.read("gold_transactions")
@@ -177,6 +178,7 @@ def daily_refresh(
     The candidate Gold partitions are staged; they replace Gold only when
     every check passes (or ``gate`` is off).  Returns the report rows.
     """
+    lake.finish_switch("gold_transactions")
     bronze_to_silver(lake, bronze, as_of)
     crm_to_history(lake, bronze, as_of)
     refresh_inventory(lake, bronze, as_of)

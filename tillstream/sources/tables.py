@@ -7,13 +7,17 @@ are published as new versions so readers never see an empty or partial one.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream import schemas
 
@@ -42,6 +46,14 @@ def ddl_columns(ddl: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in re.split(r",(?![^()]*\))", ddl)]
 
 
+def dates_to_text(dates: list[date | None]) -> list[str | None]:
+    return [None if d is None else d.isoformat() for d in dates]
+
+
+def dates_from_text(texts: list[str | None]) -> list[date | None]:
+    return [None if t is None else date.fromisoformat(t) for t in texts]
+
+
 def _derived_partition(df: DataFrame, column: str | None) -> DataFrame:
     # Partitioning by an expression is not possible on Parquet, so a date
     # column is derived when the table is partitioned by the date of a timestamp.
@@ -134,6 +146,7 @@ class Lakehouse:
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (which must not read the table itself)."""
+        self.finish_switch(table)
         _, partition, cluster, _ = LAYOUT[table]
         df = _derived_partition(df, partition)
         writer = clustered(df, partition, cluster).write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -141,21 +154,41 @@ class Lakehouse:
             writer = writer.partitionBy(partition)
         writer.parquet(self.path(table))
 
-    def replace_partitions(self, table: str, df: DataFrame, touched: list) -> None:
+    def replace_partitions(self, table: str, df: DataFrame, touched: list[date | None]) -> None:
         """Rewrite the partitions in ``touched`` with the rows of ``df``.
 
         ``df`` holds the complete new content of those partitions.  It is
         staged first, because Spark cannot overwrite a table it is reading.
-        Partitions that end up with no rows are overwritten with an empty
-        file, so rows moved to another date do not linger in the old one.
+        Partitions are replaced one after another.  After a stop in between,
+        ``finish_switch`` completes the change from the staged rows.
         """
         _, partition, cluster, _ = LAYOUT[table]
         if not touched:
             return
-        staged_path = self.staging_path(table)
+        staged = self.staging_path(table)
         df = _derived_partition(df, partition)
-        write_clustered(df, staged_path, partition, cluster, mode="overwrite")
-        staged = self.spark.read.schema(df.schema).parquet(staged_path)
+        write_clustered(df, staged, partition, cluster, mode="overwrite")
+        switch = {"staged": staged, "schema": df.schema.json(), "touched": dates_to_text(touched)}
+        with self.pending(f"switch-{table}", switch):
+            self._switch(table, switch)
+        fs, path = self.filesystem(staged)
+        fs.delete(path, True)
+
+    def finish_switch(self, table: str) -> None:
+        """Complete a change of partitions that an earlier run began.  Every job calls this before it reads a table to change it."""
+        for record, switch in self.unfinished(f"switch-{table}").items():
+            self._switch(table, switch)
+            self.settle(record)
+
+    def _switch(self, table: str, switch: dict) -> None:
+        """Put staged partitions in place; doing it again changes nothing.
+
+        Partitions that end up with no rows are overwritten with an empty
+        file, so rows moved to another date do not linger in the old one.
+        """
+        _, partition, cluster, _ = LAYOUT[table]
+        schema = StructType.fromJson(json.loads(switch["schema"]))
+        staged = self.spark.read.schema(schema).parquet(switch["staged"])
         (
             clustered(staged, partition, cluster)
             .write.mode("overwrite")
@@ -165,11 +198,36 @@ class Lakehouse:
         )
         present = {r[0] for r in staged.select(partition).distinct().collect()}
         empty = staged.limit(0).drop(partition)
-        for value in touched:
+        for value in dates_from_text(switch["touched"]):
             if value not in present:
                 label = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
                 empty.write.mode("overwrite").parquet(f"{self.path(table)}/{partition}={label}")
 
+    # Records of work in progress, so that a later run can complete what a stopped one began.
+
+    @contextmanager
+    def pending(self, name: str, value: dict) -> Iterator[None]:
+        """Keep ``value`` on record until the block has ended without an error."""
+        record = f"{self.root.rstrip('/')}/_pending/{name}/{uuid.uuid4().hex}"
+        self.spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1).write.text(record)
+        yield
+        fs, path = self.filesystem(record)
+        fs.delete(path, True)
+
+    def unfinished(self, name: str) -> dict[str, dict]:
+        """The values that stopped runs left on record, by record."""
+        fs, base = self.filesystem(f"{self.root.rstrip('/')}/_pending/{name}")
+        if not fs.exists(base):
+            return {}
+        has = lambda record, file: fs.exists(self.filesystem(f"{record}/{file}")[1])
+        records = [status.getPath().toString() for status in fs.listStatus(base)]
+        return {r: json.loads(self.spark.read.text(r).first()[0]) for r in records if has(r, "_SUCCESS") and not has(r, "_settled")}
+
+    def settle(self, record: str) -> None:
+        """Mark what an earlier run left on record as completed."""
+        fs, path = self.filesystem(f"{record}/_settled")
+        fs.createNewFile(path)
+
     # Snapshot tables: every publish is a new version; readers take the newest complete one.
 
     def _versions(self, table: str) -> list[str]:

@@ -18,10 +18,12 @@ from tillstream.functions.measures import net_amount
 from tillstream.operators import normalize, versions
 from tillstream.plans.jobs import in_partitions, plan_gold_merge
 from tillstream.schemas import SILVER_TRANSACTION_COLUMNS
-from tillstream.sources.tables import Lakehouse
+from tillstream.sources.tables import Lakehouse, dates_from_text, dates_to_text
 
 MESSAGE_SCHEMA = "message_id string, publish_time timestamp, ordering_key string, data string"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+# Sale dates merged into the transactions table whose totals are not written yet.
+STALE_TOTALS = "stale-totals"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -96,7 +98,9 @@ def merge_batch(lake: Lakehouse, batch: DataFrame, with_totals: bool = False) ->
     The merge is strictly-newer-wins, so replaying a batch leaves the table
     unchanged.  With ``with_totals`` the store/day totals of every touched
     sale date are recomputed from the merged table and replaced, so a
-    corrected version replaces the old one's contribution.
+    corrected version replaces the old one's contribution.  Touched dates
+    stay on record until their totals are written: a replay after a stop in
+    between finds nothing to merge, but still renews the totals.
     """
     raw = batch.select(
         F.lit("POS").alias("source_system"),
@@ -104,12 +108,23 @@ def merge_batch(lake: Lakehouse, batch: DataFrame, with_totals: bool = False) ->
         F.col("publish_time").alias("ingestion_timestamp"),
     )
     latest = versions.latest_wins(normalize.normalize_pos(raw))
+    lake.finish_switch("stream_transactions")
     target = lake.read("stream_transactions")
     content, touched = plan_gold_merge(target, latest, columns=SILVER_TRANSACTION_COLUMNS)
-    lake.replace_partitions("stream_transactions", content, touched)
-    if with_totals and touched:
-        merged = lake.read("stream_transactions").where(in_partitions("sale_date", touched))
-        lake.replace_partitions("stream_sales_by_store_day", store_day_totals(merged), touched)
+    if not with_totals:
+        lake.replace_partitions("stream_transactions", content, touched)
+        return
+    lake.finish_switch("stream_sales_by_store_day")
+    stale = lake.unfinished(STALE_TOTALS)
+    dates = list({*touched, *(d for value in stale.values() for d in dates_from_text(value["dates"]))})
+    if not dates:
+        return
+    with lake.pending(STALE_TOTALS, {"dates": dates_to_text(dates)}):
+        lake.replace_partitions("stream_transactions", content, touched)
+        merged = lake.read("stream_transactions").where(in_partitions("sale_date", dates))
+        lake.replace_partitions("stream_sales_by_store_day", store_day_totals(merged), dates)
+    for record in stale:
+        lake.settle(record)
 
 
 def refresh_transactions(
