@@ -1,8 +1,7 @@
 """From raw documents to training batches: filter, remove duplicates, redact and pack.
 
 Each stage reads the documents that the stage before it kept. All but the last return documents with all their columns.
-Rows are told apart by their place in the input, so ids may be null or repeat; the input must be a stored table or
-otherwise give its rows in the same order each time it is read.
+Rows are told apart by numbers that are stored with them, so ids may be null or repeat.
 """
 
 from __future__ import annotations
@@ -20,8 +19,14 @@ from tillstream.session import new_state_dir
 _ROW = "__row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(_ROW, F.monotonically_increasing_id())
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written once to the shared checkpoint folder.
+
+    Numbers follow from how files are split among tasks, which can change between two reads. Only stored ones stay.
+    """
+    target = new_state_dir(spark, "numbered")
+    docs.withColumn(_ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(target)
+    return spark.read.parquet(target)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,17 +39,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text but for the case of A-Z: that with the largest id. Null is empty."""
-    rows = _numbered(docs).withColumn("__key", F.struct("doc_id", _ROW))
-    found = exact_duplicates.exact_duplicates(rows, is_new=F.pmod(_ROW, F.lit(2)) == 1, key="__key")
+    rows = _numbered(spark, docs)
+    found = exact_duplicates.exact_duplicates(rows.withColumn("__key", F.struct("doc_id", _ROW)), is_new=F.pmod(_ROW, F.lit(2)) == 1, key="__key")
     kept = found.where(F.col("__key") == F.col("keep_key")).select(F.col(f"__key.{_ROW}").alias(_ROW))
-    return _numbered(docs).join(kept, _ROW, "left_semi").drop(_ROW)
+    return rows.join(kept, _ROW, "left_semi").drop(_ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by sharing 80 % of five-word shingles. Texts without words all stay."""
-    found = shingle_join.shingle_groups(_numbered(docs), words=5, percent=80, key=_ROW)
+    rows = _numbered(spark, docs)
+    found = shingle_join.shingle_groups(rows, words=5, percent=80, key=_ROW)
     kept = found.where(F.col(_ROW) == F.col("component_id")).select(_ROW)
-    return _numbered(docs).join(kept, _ROW, "left_semi").drop(_ROW)
+    return rows.join(kept, _ROW, "left_semi").drop(_ROW)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

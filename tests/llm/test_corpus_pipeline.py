@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -26,3 +28,19 @@ def test_stages_keep_clean_documents(spark, scratch):
     assert {(None, "[ASSIGN]"), (300, None), (300, "repeated id")} <= kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
     assert packed.select("doc_id").distinct().count() == len({doc_id for doc_id, _ in kept})
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates])
+def test_same_documents_stay_however_files_are_split(spark, scratch, stage):
+    # Made-up texts without any words in common, each of them twice.
+    rows = [(i, " ".join(f"w{i % 200}x{j}" for j in range(12))) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8).write.parquet(scratch)
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "8")
+        kept = stage(spark, spark.read.parquet(scratch), scratch)
+        spark.conf.set(setting, "1")
+        texts = [row.text for row in kept.collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(texts) == sorted({text for _, text in rows})
