@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import exact_duplicates, packing, secrets, shingle_join, toxicity
-from tillstream.llm.queries import BATCH_TOKENS, CONTEXT
+from tillstream.llm.queries import BATCH_TOKENS, CONTEXT, text_tokens
 from tillstream.session import new_state_dir
 
 #: Name of the column that tells rows apart; not a name that documents have.
@@ -61,8 +61,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Batches of sequences of like length in bytes; a null text is one sequence of length 0."""
-    return packing.pack_batches(packing.split_sequences(docs, F.octet_length("text"), CONTEXT), BATCH_TOKENS)
+    """Batches of sequences of like length in tokens; a null text is one sequence of length 0."""
+    return packing.pack_batches(packing.split_sequences(docs, text_tokens(), CONTEXT), BATCH_TOKENS)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -46,9 +46,9 @@ def best_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[i
 
 def split_sequences(documents: DataFrame, length: Column, longest: int, key: str = "doc_id") -> DataFrame:
     """Sequences of at most `longest` tokens: key, part (from 0) and n_tokens. A null or zero length gives one sequence of 0."""
-    tokens = F.coalesce(length.cast("long"), F.lit(0))
-    parts = F.greatest(F.ceil(tokens / longest), F.lit(1))
-    split = documents.select(F.col(key).alias(key), tokens.alias("tokens"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    counted = documents.select(F.col(key).alias(key), F.coalesce(length.cast("long"), F.lit(0)).alias("tokens"))
+    parts = F.greatest(F.ceil(F.col("tokens") / longest), F.lit(1))
+    split = counted.select(key, "tokens", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     return split.select(key, F.col("part").cast("int").alias("part"), F.least(F.lit(longest), F.col("tokens") - F.col("part") * longest).cast("int").alias("n_tokens"))
 
 

@@ -32,9 +32,14 @@ def _length(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def text_tokens(text: str = "text") -> Column:
+    """The number of tokens that a model reads for a text."""
+    return token_counts.token_count(text, tokenizer_file(PIECES))
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context of a model."""
-    counted = _documents(spark, folder).select("doc_id", _length().alias("n_bytes"), token_counts.token_count("text", tokenizer_file(PIECES)).alias("n_tokens"))
+    counted = _documents(spark, folder).select("doc_id", _length().alias("n_bytes"), text_tokens().alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
 
 
@@ -69,8 +74,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training batches of sequences of like length in bytes, as a byte-level model reads them."""
-    return packing.pack_batches(packing.split_sequences(_documents(spark, folder), _length(), CONTEXT), BATCH_TOKENS)
+    """Training batches of sequences of like length in tokens."""
+    return packing.pack_batches(packing.split_sequences(_documents(spark, folder), text_tokens(), CONTEXT), BATCH_TOKENS)
 
 
 def write_training_order(spark: SparkSession, folder: str) -> DataFrame:
