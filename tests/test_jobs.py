@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -118,6 +118,27 @@ def test_batch_history_equals_full_history(spark, scratch, small):
     assert _rows(history_batches.history_after(lake)) == _rows(out)
 
 
+def test_late_rows_of_a_stored_batch_join_the_history(spark, scratch):
+    # Customer rows made up for this test.
+    def export(day, customer, tier, hour, landed):
+        payload = json.dumps({"customer_id": customer, "loyalty_tier": tier, "updated_at": f"2024-01-0{day}T{hour:02d}:00:00Z"})
+        return payload, datetime(2024, 1, landed), date(2024, 1, day)
+
+    lake = Lakehouse(spark, scratch)
+    crm = lambda rows: spark.createDataFrame(rows, "payload string, ingestion_timestamp timestamp, file_date date")
+    rows = [export(1, 1, "Silver", 1, 1), export(2, 2, "Gold", 1, 2), export(3, 1, "Gold", 1, 3), export(4, 2, "Silver", 1, 4)]
+    history_batches.maintain_history(lake, crm(rows))
+    # One customer is touched again by a later batch, one is not, and one is new.
+    rows += [export(2, 1, "Bronze", 5, 9), export(4, 1, "Bronze", 5, 9), export(2, 3, "Gold", 5, 9)]
+    staged = crm(rows)
+    assert _rows(history_batches.maintain_history(lake, staged)) == _rows(customers.scd2_history(staged))
+    for day in range(1, 5):
+        cut = date(2024, 1, day)
+        expected = customers.scd2_history(staged.where(F.col("file_date") <= F.lit(cut)))
+        assert _rows(history_batches.history_after(lake, cut)) == _rows(expected)
+    assert history_batches.due_batches(lake, spark.read.parquet(f"{scratch}/silver/crm_staged")) == []
+
+
 def test_backfill_equals_replay(spark, scratch, small):
     lake = Lakehouse(spark, scratch)
     b = layers.bronze(spark, small)

@@ -9,8 +9,13 @@ the versions written by the last batch at or before ``k`` that touched them.
 
 Staged rows are typed once and kept partitioned by export date.  A batch only
 reads the staged rows of its own customers, and writing its log partition is
-its commit: rerunning a batch replaces that partition with the same rows,
-and a stopped run resumes at the first batch without one.
+its commit: rerunning a batch replaces that partition with the same rows.
+
+Versions in the log carry the number and a digest of the staged rows that they
+were computed from.  A batch is due while these differ from what is staged for
+any of its customers.  So a stopped run resumes with what is missing, and rows
+that land late for an export date renew that batch and all later ones that
+touch the same customers.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from tillstream.sources.tables import Lakehouse
 
 STAGED = "crm_staged"
 LOG = "history_log"
+#: What the log says about the rows behind each version.
+USED = "customer_id bigint, batch_date date, used_rows bigint, used_digest bigint"
 
 
 def _path(lake: Lakehouse, name: str) -> str:
@@ -52,6 +59,33 @@ def completed_batches(lake: Lakehouse) -> set[date]:
     return done
 
 
+def rows_used(staged: DataFrame) -> DataFrame:
+    """Number and digest of the staged rows that each batch uses, for each customer that it touches."""
+    row = F.xxhash64("record_hash", "profile_updated_ts", "ingestion_timestamp")
+    own = (
+        staged.where(F.col("file_date").isNotNull())
+        .groupBy("customer_id", F.col("file_date").alias("batch_date"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.bit_xor(row).alias("_digest"))
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
+    return own.select(
+        "customer_id",
+        "batch_date",
+        F.sum("_rows").over(so_far).alias("used_rows"),
+        F.bit_xor("_digest").over(so_far).alias("used_digest"),
+    )
+
+
+def due_batches(lake: Lakehouse, staged: DataFrame) -> list[date]:
+    """Export dates with a customer whose stored versions do not come from all rows staged up to that date."""
+    due = rows_used(staged)
+    if completed_batches(lake):
+        # Versions stored without these columns read as null and so are due.
+        log = lake.spark.read.schema(USED).parquet(_path(lake, LOG))
+        due = due.join(log.distinct(), due.columns, "left_anti")
+    return sorted(r[0] for r in due.select("batch_date").distinct().collect())
+
+
 def apply_batches(lake: Lakehouse, staged: DataFrame, batch_dates: list[date]) -> None:
     """Recompute, for each batch date, the history of every customer it touches.
 
@@ -62,21 +96,14 @@ def apply_batches(lake: Lakehouse, staged: DataFrame, batch_dates: list[date]) -
     computed per (customer, batch).  Each batch still gets its own log
     partition, written in the same commit.
     """
-    first, last = min(batch_dates), max(batch_dates)
-    in_group = (F.col("file_date") >= F.lit(first)) & (F.col("file_date") <= F.lit(last))
-    touched = (
-        staged.where(in_group)
-        .select("customer_id", F.col("file_date").alias("batch_date"))
-        .where(F.col("batch_date").isin(batch_dates))
-        .distinct()
-    )
+    known = staged.where(F.col("file_date") <= F.lit(max(batch_dates)))
+    touched = rows_used(known).where(F.col("batch_date").isin(batch_dates))
     seen = (
-        staged.where(F.col("file_date") <= F.lit(last))
-        .join(touched, "customer_id")
+        known.join(touched, "customer_id")
         .where(F.col("file_date") <= F.col("batch_date"))
         .drop("file_date")
     )
-    history = customers.history_from_changes(seen, by=("batch_date",))
+    history = customers.history_from_changes(seen, by=("batch_date", "used_rows", "used_digest"))
     (
         history.hint("rebalance", "batch_date")
         .sortWithinPartitions("customer_id", "effective_start")
@@ -97,16 +124,14 @@ def history_after(lake: Lakehouse, batch_date: date | None = None) -> DataFrame:
 
 
 def maintain_history(lake: Lakehouse, crm_raw: DataFrame, batches_per_job: int = 31) -> DataFrame:
-    """Apply every export date in ascending order, skipping batches already stored.
+    """Apply every export date in ascending order, skipping batches that have used all their rows.
 
-    ``batches_per_job`` consecutive pending batches are computed by one job;
+    ``batches_per_job`` consecutive due batches are computed by one job;
     it bounds how often a staged row is paired, not the result.
     """
     stage_all(lake, crm_raw)
     staged = lake.spark.read.parquet(_path(lake, STAGED))
-    dates = sorted(r[0] for r in staged.select("file_date").distinct().collect() if r[0] is not None)
-    done = completed_batches(lake)
-    pending = [d for d in dates if d not in done]
-    for i in range(0, len(pending), batches_per_job):
-        apply_batches(lake, staged, pending[i : i + batches_per_job])
+    due = due_batches(lake, staged)
+    for i in range(0, len(due), batches_per_job):
+        apply_batches(lake, staged, due[i : i + batches_per_job])
     return history_after(lake)
