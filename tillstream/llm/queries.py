@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import exact_duplicates, packing, secrets, sharding, shingle_join, token_counts, toxicity, training_order, vector_search
+from tillstream.llm import exact_duplicates, packing, secrets, sharding, shingle_join, token_counts, toxicity, training_order, vector_codes, vector_search
 from tillstream.llm.byte_pairs import decode_tokens, encode_texts
 from tillstream.llm.tokenizers import tokenizer_file
 from tillstream.session import state_root
@@ -110,3 +111,15 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
     digest = F.sha2(listed(of(*basic)), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with its error, that of all vectors of its label, and a digest of the codebooks."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    found = vector_codes.compress_vectors(vectors, keep=("label",))
+    most = F.lit((1 << 63) - 1).cast("decimal(38,0)")
+    by_label = found.codes.groupBy(F.col("label").alias("of")).agg(F.least(F.sum(F.col("error").cast("decimal(38,0)")), most).cast("long").alias("label_error"))
+    components = ",".join(str(x) for codebook in found.codebooks for entry in codebook for x in entry)
+    codes = found.codes.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    digest = hashlib.sha256(components.encode()).hexdigest()
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
