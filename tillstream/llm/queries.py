@@ -8,12 +8,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import exact_duplicates, packing, secrets, sharding, shingle_join, token_counts, toxicity, training_order, vector_codes, vector_search
+from tillstream.llm import alignment, exact_duplicates, packing, secrets, sharding, shingle_join, token_counts, toxicity, training_order, vector_codes, vector_search
 from tillstream.llm.byte_pairs import decode_tokens, encode_texts
 from tillstream.llm.tokenizers import tokenizer_file
 from tillstream.session import state_root
 
-PIECES, RANKS = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
+PIECES, RANKS, BYTE_LEVEL = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
 #: The id after the last rank of RANKS, free for the end of a text.
 END_OF_TEXT = 50256
 #: Tokens a model reads at once, and in one training batch.
@@ -123,3 +123,11 @@ def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     codes = found.codes.join(by_label, F.col("label").eqNullSafe(F.col("of")))
     digest = hashlib.sha256(components.encode()).hexdigest()
     return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def align_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual each correspondence is in the corpus."""
+    ranks = alignment.byte_level_ranks(tokenizer_file(BYTE_LEVEL))
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    found = alignment.align_tokenizers(_documents(spark, folder), ranks, tokenizer_file(PIECES), describe=digest)
+    return found.withColumnRenamed("groups", "groups_sha256")
