@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import alignment, exact_duplicates, packing, secrets, sharding, shingle_join, token_counts, toxicity, training_order, vector_codes, vector_search
+from tillstream.llm import alignment, exact_duplicates, packing, repeated_passages, secrets, sharding, shingle_join, token_counts, toxicity, training_order, vector_codes, vector_search
 from tillstream.llm.byte_pairs import decode_tokens, encode_texts
 from tillstream.llm.tokenizers import tokenizer_file
 from tillstream.session import state_root
@@ -131,3 +131,11 @@ def align_documents(spark: SparkSession, folder: str) -> DataFrame:
     digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
     found = alignment.align_tokenizers(_documents(spark, folder), ranks, tokenizer_file(PIECES), describe=digest)
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of 100 bytes or more that occur earlier in the corpus."""
+    found = repeated_passages.remove_repeats(_documents(spark, folder))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    n_bytes = (F.octet_length("kept") + removed).alias("n_bytes")
+    return found.select("doc_id", n_bytes, removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
