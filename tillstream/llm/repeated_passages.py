@@ -1,9 +1,10 @@
 """Removes passages that occur earlier in the corpus, byte for byte, whatever documents they are in.
 
 Every run of `size` bytes has an anchor: the short string in it with the smallest hash. Neighbouring runs with one anchor
-make a segment. Equal runs have equal anchors, so segments are sent to shards by their anchors, and anchors that occur
-once in the corpus are left out. Of equal segments only the first and the last travel, as the last stands for
-all copies after the first. Each shard sorts the suffixes of its segments; runs that are equal then lie side by side.
+make a segment. Equal runs have equal anchors, so segments meet by their anchors, and anchors that occur once in the
+corpus need no further look. Of equal segments only the first goes on, as all runs of the others start earlier. Where
+different segments share an anchor, they go to a shard, which sorts all their suffixes; runs that are equal then lie side
+by side.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.suffix_sorting import scratch_array, sorted_suffixes
@@ -24,7 +26,7 @@ from tillstream.session import materialize
 #: Bytes of an anchor.
 ANCHOR = 32
 #: Bytes of text cut into segments at a time, and bytes of segments in a shard, about.
-PIECE_BYTES, SHARD_BYTES = 1 << 20, 1 << 23
+PIECE_BYTES, SHARD_BYTES = 1 << 18, 1 << 23
 #: If more different segments share an anchor, their runs are dealt to shards one by one.
 HOT = 1 << 13
 _BASE = 0x9E3779B97F4A7C15
@@ -87,14 +89,25 @@ def _pieces(texts: list[bytes], size: int) -> Iterator[list[tuple[int, int, byte
         yield group
 
 
+def _without_repeats(rows: pa.RecordBatch, keys: pa.Array, *numbers: pa.Array) -> pa.RecordBatch:
+    """Leaves out rows that equal the one before them in their key and these numbers."""
+    columns = [keys.dictionary_encode("encode").indices, *numbers]
+    return rows.filter(pa.array(np.any([np.diff(column.to_numpy(), prepend=-1) != 0 for column in columns], axis=0)))
+
+
 def _segments(documents: DataFrame, size: int) -> DataFrame:
-    """(anchor, digest, key, place) of every segment of the corpus."""
-    schema = documents.select("key").schema
+    """(anchor, digest, key, place) of every segment of the corpus.
+
+    Segments that equal an earlier one of their batch have no digest, and their anchor is a random number.
+    """
     tie_shift = _START_BITS + _RUN_BITS
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.take(pc.sort_indices(batch, [("key", "ascending"), ("tie", "ascending")], null_placement="at_start"))
+            batch = _without_repeats(batch, batch["key"], batch["tie"])
             ties = batch["tie"].to_numpy() << tie_shift
+            found = []
             for group in _pieces(batch["data"].to_pylist(), size):
                 lengths = np.array([len(piece) for *_, piece in group])
                 ends = np.cumsum(lengths)
@@ -105,9 +118,17 @@ def _segments(documents: DataFrame, size: int) -> DataFrame:
                 piece = np.searchsorted(ends, starts, side="right")
                 text, offset = (np.array(column)[piece] for column in list(zip(*group, strict=True))[:2])
                 places = ties[text] | (starts - (ends - lengths)[piece] + offset) << _RUN_BITS | runs
-                yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(digests), batch["key"].take(pa.array(text)), pa.array(places)], ["anchor", "digest", "key", "place"])
+                found.append((anchors, digests, text, places))
+            if found:
+                anchors, digests, text, places = map(np.concatenate, zip(*found, strict=True))
+                order = np.lexsort((digests, anchors))
+                again = order[1:][(np.diff(anchors[order]) == 0) & (np.diff(digests[order]) == 0)]
+                is_copy = np.zeros(len(anchors), dtype=bool)
+                is_copy[again] = True
+                anchors[again] = mix(places[again].astype(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(digests, mask=is_copy), batch["key"].take(pa.array(text)), pa.array(places)], ["anchor", "digest", "key", "place"])
 
-    return documents.mapInArrow(cut, f"anchor long, digest long, key {schema['key'].dataType.simpleString()}, place long")
+    return documents.mapInArrow(cut, f"anchor long, digest long, key {documents.schema['key'].dataType.simpleString()}, place long")
 
 
 def _later(runs: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -187,8 +208,10 @@ def _judge(dealt: DataFrame, shape: str, size: int) -> DataFrame:
         held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
-        table = pa.Table.from_batches(held).combine_chunks()
-        segments, offsets = table["segment"].chunk(0), table["offset"].to_numpy()
+        table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        # Equal rows bring the same segments again.
+        table = _without_repeats(table, table["segment"].field("key"), table["segment"].field("place"), table["offset"])
+        segments, offsets = table["segment"], table["offset"].to_numpy()
         of, starts = repeated_runs(table["data"].to_pylist(), size)
         starts = starts + offsets[of]
         new = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
@@ -210,33 +233,30 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         raise ValueError(f"size must be from {ANCHOR + 8} to {ANCHOR + (1 << _RUN_BITS) - 2}")
     data = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
     tie = F.crc32(data) % (1 << 63 - _START_BITS - _RUN_BITS)
-    source = documents.select(F.col(key).alias("key"), tie.alias("tie"), data.alias("data"))
-    segments = _segments(source, size)
-    repeated = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = materialize(segments.join(repeated, "anchor", "left_semi"))
-
-    place = F.struct("key", "place")
-    distinct = found.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    hot = distinct.groupBy("anchor").count().where(F.col("count") > HOT).select("anchor", F.lit(True).alias("is_hot"))
-    both = F.array_distinct(F.array("first", "last"))
-    chosen = distinct.join(hot, "anchor", "left").select("anchor", "digest", F.coalesce("is_hot", F.lit(False)).alias("is_hot"), "first", F.explode(both).alias("own"))
-    row = F.struct("anchor", "digest", "is_hot", "first", F.col("own.key").alias("key"), F.col("own.place").alias("place"))
-    tie_of = lambda column: F.shiftright(column, _START_BITS + _RUN_BITS)
-    wanted = chosen.select(F.col("own.key").alias("of"), tie_of("own.place").alias("of_tie"), row.alias("row")).groupBy("of", "of_tie").agg(F.collect_list("row").alias("rows"))
+    # The filter keeps all rows; without it, texts would be shuffled again for the second join.
+    source = documents.select(F.col(key).alias("key"), tie.alias("tie"), data.alias("data")).where("tie is not null")
+    meeting = Window.partitionBy("anchor")
+    own = F.struct("key", "place")
+    first = F.first(own).over(Window.partitionBy("anchor", "digest").orderBy("key", "place"))
+    is_copy = F.col("digest").isNull() | ~first.eqNullSafe(own)
+    ranked = _segments(source, size).repartition("anchor").withColumn("is_copy", is_copy)
+    different = F.count_if(~F.col("is_copy")).over(meeting)
+    found = materialize(ranked.withColumn("different", different).where("is_copy or different > 1").select("anchor", "key", "place", "is_copy", (F.col("different") > HOT).alias("is_hot")))
+
+    tie_of = F.shiftright("place", _START_BITS + _RUN_BITS)
     same_text = F.col("key").eqNullSafe(F.col("of")) & (F.col("tie") == F.col("of_tie"))
+    row = F.struct("anchor", "key", "place", "is_hot")
+    firsts = found.where("not is_copy")
+    wanted = firsts.groupBy(F.col("key").alias("of"), tie_of.alias("of_tie")).agg(F.collect_list(row).alias("rows"))
     shape = wanted.schema["rows"].dataType.elementType.simpleString()
-    shards = -(-found.count() * 2 * size // SHARD_BYTES) or 1
-    # Equal rows bring the same segments again.
-    cut = _cut_segments(source.dropDuplicates(["key", "tie"]).join(wanted, same_text), shape, size)
+    shards = -(-firsts.count() * 3 * size // 2 // SHARD_BYTES) or 1
+    cut = _cut_segments(source.join(wanted, same_text), shape, size)
     dealt = cut.repartition(shards, "deal").sortWithinPartitions("segment.key", "segment.place", "offset")
-    judged = materialize(_judge(dealt, shape, size).select("segment.*", "start", "count"))
+    judged = _judge(dealt, shape, size).select("segment.key", "segment.place", "start", "count")
 
-    is_first = F.col("first").eqNullSafe(F.struct("key", "place"))
-    firsts = judged.where(is_first).select("key", "place", "start", "count")
-    copies = judged.where(~is_first).select("anchor", "digest", "first", "start", "count")
-    later = found.join(copies, ["anchor", "digest"]).where(~is_first).select("key", "place", "start", "count")
+    copies = found.where("is_copy").select("key", "place", F.lit(0).cast("long").alias("start"), F.col("place").bitwiseAND((1 << _RUN_BITS) - 1).alias("count"))
     start = F.shiftright("place", _RUN_BITS).bitwiseAND((1 << _START_BITS) - 1) + F.col("start")
-    runs = firsts.unionByName(later).select(F.col("key").alias("of"), tie_of("place").alias("of_tie"), F.struct(start.alias("start"), "count").alias("run"))
+    runs = judged.unionByName(copies).select(F.col("key").alias("of"), tie_of.alias("of_tie"), F.struct(start.alias("start"), "count").alias("run"))
     removed = runs.groupBy("of", "of_tie").agg(F.collect_list("run").alias("runs"))
 
     @F.arrow_udf("struct<kept: binary, spans: array<struct<start: long, end: long>>>")
