@@ -25,8 +25,8 @@ from tillstream.session import materialize
 
 #: Bytes of an anchor.
 ANCHOR = 32
-#: Bytes of text cut into segments at a time, and bytes of segments in a shard, about.
-PIECE_BYTES, SHARD_BYTES = 1 << 18, 1 << 23
+#: Bytes of text cut into segments at a time, and bytes of segments in a shard, about. With this many shards, they grow instead.
+PIECE_BYTES, SHARD_BYTES, SHARDS = 1 << 18, 1 << 21, 20_000
 #: If more different segments share an anchor, their runs are dealt to shards one by one.
 HOT = 1 << 13
 _BASE = 0x9E3779B97F4A7C15
@@ -249,7 +249,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     firsts = found.where("not is_copy")
     wanted = firsts.groupBy(F.col("key").alias("of"), tie_of.alias("of_tie")).agg(F.collect_list(row).alias("rows"))
     shape = wanted.schema["rows"].dataType.elementType.simpleString()
-    shards = -(-firsts.count() * 3 * size // 2 // SHARD_BYTES) or 1
+    shards = min(-(-firsts.count() * 3 * size // 2 // SHARD_BYTES) or 1, SHARDS)
     cut = _cut_segments(source.join(wanted, same_text), shape, size)
     dealt = cut.repartition(shards, "deal").sortWithinPartitions("segment.key", "segment.place", "offset")
     judged = _judge(dealt, shape, size).select("segment.key", "segment.place", "start", "count")

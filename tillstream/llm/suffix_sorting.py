@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 #: Bytes of tuples that a queue keeps in memory.
-MEMORY = 1 << 27
+MEMORY = 1 << 26
 #: Parts that a queue keeps apart.
 _PARTS = 256
 
