@@ -15,6 +15,7 @@ def test_malformed_payloads_are_no_objects(spark):
     # Payloads made up for this test.
     good = ['{"id":"a"}', ' {"id":"a"} \n', '{"id":"a","x":{"y":[1]}}']
     bad = ["{'id':'a'}", '{"id":"a"} {"x":1}', '{"id":"a"} junk}', '{"id":"a","x":NaN}', '{"id":"a"', "[1]", '"a"', "null", "", None]
+    bad += ['{"id":"a"},"v":{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"},', '{"x":1}],[{"id":"a"}', '{"id":"a"}]']
     rows = spark.createDataFrame([(text, text in good) for text in good + bad], "payload string, good boolean")
     parsed = rows.withColumn("p", parse_fields(F.col("payload"), ["id"]))
     for row in parsed.select("payload", "good", is_json_object(F.col("p")).alias("read"), field_text(F.col("p.id")).alias("id")).collect():

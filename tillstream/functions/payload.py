@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(38,9)"
-# Payloads are parsed as the value of this field.
-WRAPPED = "v"
-WRAPPER_START = '{"v":'
+# Payloads are parsed between these, followed by an empty object.
+ARRAY_START, ARRAY_END = "[", ",{}]"
 # Stands in for the fields when only the shape of a payload matters.
 NO_FIELD = "_"
 # Single quotes and NaN are no JSON.
@@ -31,13 +30,18 @@ NUMBER_TEXT = r"\A[ ]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ ]*\z"
 def parse_fields(payload: Column, fields: list[str] | tuple[str, ...]) -> Column:
     """Struct of the named top-level fields as variants; NULL unless the payload is one well-formed JSON object.
 
-    The parser stops after the first value of a text.  Read as the value of a
-    field, the payload is followed by a closing brace, so anything after its
-    own end makes the whole unreadable.
+    The parser stops after the first value of a text.  So the payload is read
+    as the first of exactly two elements of an array; anything after its own
+    end adds elements, hides the second one or makes the whole unreadable.
     """
-    columns = ", ".join(f"`{f}`: variant" for f in dict.fromkeys(fields or [NO_FIELD]))
-    wrapped = F.concat(F.lit(WRAPPER_START), payload, F.lit("}"))
-    return F.from_json(wrapped, f"{WRAPPED} struct<{columns}>", PARSER_OPTIONS).getField(WRAPPED)
+    elements = F.from_json(F.concat(F.lit(ARRAY_START), payload, F.lit(ARRAY_END)), elements_schema(fields), PARSER_OPTIONS)
+    # Inside a lambda the elements have a name, so each payload is parsed once.
+    return F.get(F.transform(F.array(elements), lambda found: F.when(F.size(found) == 2, F.get(found, F.lit(0)))), F.lit(0))
+
+
+def elements_schema(fields: list[str] | tuple[str, ...]) -> str:
+    """The type of an array of objects whose named fields are variants."""
+    return "array<struct<" + ", ".join(f"`{f}`: variant" for f in dict.fromkeys(fields or [NO_FIELD])) + ">>"
 
 
 def is_json_object(parsed: Column) -> Column:

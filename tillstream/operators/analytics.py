@@ -303,3 +303,35 @@ def reconcile_daily(latest: DataFrame, gold: DataFrame) -> DataFrame:
         "gold_net",
         (F.coalesce("silver_net", zero) - F.coalesce("gold_net", zero)).cast("decimal(38,9)").alias("amount_diff"),
     )
+
+
+def restated_days(closed: DataFrame, current: DataFrame, before: str) -> DataFrame:
+    """Sale days before a close whose row count or net amount differs between Gold at the close and now."""
+
+    def totals(gold: DataFrame, name: str) -> DataFrame:
+        days = gold.where(F.col("sale_date") < F.to_date(F.lit(before)))
+        net = net_amount(F.col("sale_amount"), F.col("is_return")).alias(f"{name}_net")
+        return days.groupBy("sale_date").agg(F.count(F.lit(1)).alias(f"{name}_rows"), net)
+
+    both = totals(closed, "closed").join(totals(current, "current"), "sale_date", "full_outer").fillna(0, ["closed_rows", "current_rows"])
+    amount = lambda name: F.coalesce(F.col(name), F.lit(0).cast("decimal(38,9)"))
+    changed = (F.col("closed_rows") != F.col("current_rows")) | ~F.col("closed_net").eqNullSafe(F.col("current_net"))
+    return both.where(changed).select(
+        "sale_date", "closed_rows", "current_rows", "closed_net", "current_net",
+        (amount("current_net") - amount("closed_net")).cast("decimal(38,9)").alias("net_change"),
+    )
+
+
+def stock_cover(snapshot: DataFrame, gold: DataFrame, first: str, last: str) -> DataFrame:
+    """How many days the known stock of each store and product lasts at the rate of sale between two dates.
+
+    Cover is NULL where the stock is unknown or nothing was sold.
+    """
+    within = F.col("sale_date").between(F.to_date(F.lit(first)), F.to_date(F.lit(last)))
+    sold = gold.where(within & ~F.col("is_return")).groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units_sold"))
+    days = F.datediff(F.to_date(F.lit(last)), F.to_date(F.lit(first))) + 1
+    units = F.coalesce("units_sold", F.lit(0).cast("long"))
+    cover = F.when(units > 0, F.col("quantity_on_hand").cast("double") * days / units)
+    return snapshot.join(sold, ["store_id", "product_id"], "left").select(
+        "store_id", "product_id", "snapshot_date", "quantity_on_hand", units.alias("units_sold"), cover.alias("days_of_cover")
+    )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillstream.operators import analytics, customers, inventory, normalize, quality, versions
 from tillstream.operators.quality import QualityGateError, enforce_gate
 from tillstream.schemas import GOLD_TRANSACTION_COLUMNS, SILVER_TRANSACTION_COLUMNS
-from tillstream.session import configure
-from tillstream.sources.bronze import Bronze, ingested_by
+from tillstream.session import configure, materialize
+from tillstream.sources.bronze import Bronze, ingested_by, ingested_since
 from tillstream.sources.tables import Lakehouse, point_snapshot
 from tillstream.sources.views import register_views
 
@@ -35,15 +35,18 @@ def _naive_utc(value: str | datetime) -> datetime:
 def bronze_to_silver(lake: Lakehouse, bronze: Bronze, as_of: str | None = None) -> DataFrame:
     """Normalise both channels and append the versions Silver does not hold yet.
 
-    The first load writes every row, repeats included; later loads append
-    only rows that equal no stored row, so a rerun appends nothing.
+    The first load writes every row, repeats included.  Later loads read only
+    raw rows ingested since the last one, compare them only with Silver rows
+    of that time, and append those that equal none, so a rerun appends nothing.
     """
-    batch = normalize.silver_transactions(ingested_by(bronze.pos_raw, as_of), ingested_by(bronze.ecom_raw, as_of))
+    since = lake.loaded_until("transactions") if lake.exists("transactions") else None
+    new = lambda rows: ingested_since(ingested_by(rows, as_of), since)
+    batch = normalize.silver_transactions(new(bronze.pos_raw), new(bronze.ecom_raw))
     if lake.exists("transactions"):
-        new = versions.append_new_versions(lake.read("transactions"), batch)
-    else:
-        new = batch
-    lake.append("transactions", new.select(*SILVER_TRANSACTION_COLUMNS))
+        batch = versions.append_new_versions(ingested_since(lake.read("transactions"), since), batch)
+    lake.append("transactions", batch.select(*SILVER_TRANSACTION_COLUMNS))
+    if as_of is not None and (since is None or _naive_utc(as_of) > since):
+        lake.mark_loaded("transactions", _naive_utc(as_of))
     register_views(lake, bronze)
     return lake.read("transactions")
 
@@ -67,6 +70,29 @@ def crm_to_history(lake: Lakehouse, bronze: Bronze, as_of: str | None = None) ->
     return lake.read("customer_profiles_scd")
 
 
+def splice_history(lake: Lakehouse, bronze: Bronze, landed: DataFrame) -> DataFrame:
+    """Bring the stored customer history up to date with newly landed CRM rows.
+
+    History drops repeated states, so a change that belongs into the past
+    cannot be placed by looking at the history alone.  The customers that the
+    landed rows name are built anew from all their CRM rows; everyone else's
+    versions are taken over as they are, and only dates that gain or lose a
+    version of those customers are written.
+    """
+    named = materialize(customers.stage_crm(landed).select("customer_id").where("customer_id is not null").distinct())
+    stored = lake.read("customer_profiles_scd")
+    staged = customers.with_record_hash(customers.stage_crm(bronze.crm_raw)).join(named, "customer_id", "left_semi")
+    renewed = materialize(customers.history_from_changes(staged))
+    old = stored.join(named, "customer_id", "left_semi")
+    changed = old.exceptAll(renewed.select(*old.columns)).unionByName(renewed.select(*old.columns).exceptAll(old))
+    day = F.to_date("effective_start")
+    touched = [row[0] for row in changed.select(day).distinct().collect()]
+    content = stored.join(named, "customer_id", "left_anti").unionByName(renewed).withColumn("effective_start_date", day)
+    lake.replace_partitions("customer_profiles_scd", content.where(in_partitions("effective_start_date", touched)), touched)
+    register_views(lake, bronze)
+    return lake.read("customer_profiles_scd")
+
+
 def refresh_inventory(lake: Lakehouse, bronze: Bronze, as_of: str | None = None) -> DataFrame:
     lake.overwrite("inventory", inventory.clean_inventory(ingested_by(bronze.inventory_raw, as_of)))
     return lake.read("inventory")
@@ -208,6 +234,7 @@ def replay_bronze(lake: Lakehouse, bronze: Bronze, as_of: str, months: int = 6)
     """
     silver = normalize.silver_transactions(ingested_by(bronze.pos_raw, as_of), ingested_by(bronze.ecom_raw, as_of))
     lake.overwrite("transactions", silver)
+    lake.mark_loaded("transactions", _naive_utc(as_of))
     crm_to_history(lake, bronze, as_of)
     refresh_inventory(lake, bronze, as_of)
     gold = versions.gold_as_of(lake.read("transactions"), as_of)

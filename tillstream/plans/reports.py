@@ -122,6 +122,13 @@ def stock_value_by_store_day(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_value_by_store_day(layers.silver_inventory(layers.bronze(spark, folder)))
 
 
+def stock_cover_by_store_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that the latest known stock lasts at the rate of sale of the last four weeks."""
+    b = layers.bronze(spark, folder)
+    snapshot = inventory.inventory_latest_snapshot(layers.silver_inventory(b))
+    return analytics.stock_cover(snapshot, layers.gold(b), "2024-12-04", "2024-12-31")
+
+
 def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return layers.silver_inventory(layers.bronze(spark, folder))
 

@@ -12,13 +12,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators import normalize, versions
+from tillstream.operators import analytics, customers, normalize, versions
 from tillstream.operators.quality import QualityGateError
-from tillstream.plans import backfill, history_batches, jobs, layers
+from tillstream.plans import backfill, history_batches, jobs, layers, loads, reports
 from tillstream.plans.layers import REPORT_AS_OF
-from tillstream.schemas import SILVER_TRANSACTION_COLUMNS
-from tillstream.session import new_state_dir
-from tillstream.sources import landing
+from tillstream.schemas import GOLD_TRANSACTION_COLUMNS, SILVER_TRANSACTION_COLUMNS
+from tillstream.session import configure, new_state_dir
+from tillstream.sources import landing, publishes, tables
+from tillstream.sources.bronze import BRONZE_TABLES, Bronze, LandedBronze, MixedBronze, ingested_by, ingested_since
 from tillstream.sources.tables import Lakehouse
 from tillstream.streaming import pos
 from tillstream.sources.views import register_views as register, view_row_counts
@@ -145,6 +146,68 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.quarantine_rejected(lake, layers.bronze(spark, folder))
 
 
+def create_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine layer tables created in the catalog and filled from Bronze, described column by column."""
+    lake, bronze = _lake(spark, "layer-tables"), layers.bronze(spark, folder)
+    fill_layer_tables(lake, bronze, REPORT_AS_OF)
+    return tables.table_completeness(spark)
+
+
+def fill_layer_tables(lake: Lakehouse, bronze: Bronze, as_of: str) -> None:
+    """Create the layer tables where absent and fill them; doing it again changes no row."""
+    tables.create_layer_tables(lake)
+    for table in BRONZE_TABLES:
+        lake.land(table, getattr(bronze, table), "initial")
+    jobs.replay_bronze(lake, bronze, as_of)
+    tables.refresh_catalog(lake)
+
+
+# A region that sends checked data in one mixed feed, and the instants before and of its daily run.
+CHECKED_BEFORE = "2024-12-31T00:00:00Z"
+
+
+def daily_refresh_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after a daily run and after the same run once more, which must not change it."""
+    lake = _lake(spark, "refresh-rerun")
+    configure(spark)
+    bronze = MixedBronze(spark, f"{folder.rstrip('/')}/checked_feeds.parquet")
+    jobs.replay_bronze(lake, bronze, CHECKED_BEFORE)
+    results = []
+    for run in (1, 2):
+        try:
+            jobs.daily_refresh(lake, bronze, REPORT_AS_OF)
+        except QualityGateError:
+            pass  # Gold stays as it was; the stored report names the failed checks.
+        kept = lake.staging_path(f"gold-after-run-{run}")
+        lake.read("gold_transactions").write.parquet(kept)
+        results.append(spark.read.parquet(kept).select(F.lit(run).alias("run"), *GOLD_TRANSACTION_COLUMNS))
+    return results[0].unionByName(results[1])
+
+
+MONTH_END_CLOSE = "2024-12-01T00:00:00Z"
+
+
+def restated_sales_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of closed months whose totals in Gold have changed since the month-end close."""
+    lake, bronze = _lake(spark, "restated-days"), layers.bronze(spark, folder)
+    silver = layers.silver(bronze, REPORT_AS_OF)
+    lake.append("transactions", silver)
+    silver = lake.read("transactions")
+    closed = versions.gold_as_of(silver, MONTH_END_CLOSE)
+    publishes.publish(lake, closed, None)
+    publishes.show_publish(lake, "gold.transactions_at_close")
+    since = ingested_since(ingested_by(silver, REPORT_AS_OF), MONTH_END_CLOSE)
+    incoming = versions.to_gold_columns(versions.latest_wins(since))
+    content, touched = jobs.plan_gold_merge(publishes.read_publish(lake), incoming)
+    publishes.publish(lake, content, touched)
+    publishes.show_publish(lake, "gold.transactions_published")
+    return analytics.restated_days(spark.table("gold.transactions_at_close"), spark.table("gold.transactions_published"), MONTH_END_CLOSE)
+
+
+def incremental_silver_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of loading all ingestion dates into an empty Silver table."""
+    return loads.load_silver(_lake(spark, "silver-loads"), layers.bronze(spark, folder))
+
 
 # Landing export files and the POS message stream.
 
@@ -172,6 +235,30 @@ def land_inventory_csv(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read("inventory_raw")
 
 
+def _land_all(lake: Lakehouse, bronze: Bronze) -> LandedBronze:
+    """Land waiting files and bus messages next to the stored Bronze rows."""
+    checkpoints = f"{lake.root}/_checkpoints"
+    pos.land_pos(pos.read_messages(lake.spark, bronze.folder), lake, f"{checkpoints}/messages", arrival=F.col("publish_time"))
+    landing.land_new_files(lake, bronze.folder, f"{checkpoints}/files", LANDED_AT)
+    return LandedBronze(bronze, lake)
+
+
+def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after landing all waiting files and messages and refining them with what was stored."""
+    lake, stored = _lake(spark, "landing-to-gold"), layers.bronze(spark, folder)
+    jobs.replay_bronze(lake, stored, REPORT_AS_OF)
+    jobs.daily_refresh(lake, _land_all(lake, stored), LANDED_AT, gate=False)
+    return lake.read("gold_transactions")
+
+
+def scd2_history_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored customer history after the waiting CRM exports have landed."""
+    lake, stored = _lake(spark, "history-from-landing"), layers.bronze(spark, folder)
+    jobs.crm_to_history(lake, stored)
+    landing.land_new_files(lake, stored.folder, f"{lake.root}/_checkpoints/files", LANDED_AT)
+    return jobs.splice_history(lake, LandedBronze(stored, lake), lake.read("crm_raw"))
+
+
 def _stream_lake(spark: SparkSession, folder: str, name: str):
     lake = _lake(spark, name)
     return lake, pos.read_messages(spark, folder), f"{lake.root}/_checkpoints/{name}"

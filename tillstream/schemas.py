@@ -83,5 +83,14 @@ INVENTORY_COLUMNS = (
     "price",
     "ingestion_timestamp",
 )
+INVENTORY_SCHEMA = (
+    "snapshot_date date, product_id bigint, store_id bigint, product_name string, "
+    "quantity_on_hand bigint, price decimal(38,9), ingestion_timestamp timestamp"
+)
+
+SILVER_LOAD_SCHEMA = (
+    "ingestion_date date, source_system string, rows_read bigint, rows_rejected bigint, "
+    "rows_appended bigint, rows_repeated bigint, new_ids bigint, known_ids bigint"
+)
 
 DQ_REPORT_SCHEMA = "check_name string, status string, issue_count bigint"

@@ -2,11 +2,10 @@
 
 Export files arrive as lines: ``(file_name, line_number, line)``.  Online
 order files hold one JSON document per line and are landed verbatim.  CRM
-and ERP files are CSV whose header differs from day to day, so each file is
-read with its own header: the distinct headers (a handful) are collected, the
-lines of each header group are parsed with that header's column names, and
-every row becomes a JSON object of its non-empty cells.  Files with
-different headers therefore never mix columns.
+and ERP files are CSV whose header differs from day to day.  Every line is
+split into an array of cells, which is paired with the cells of its file's own
+header, so one plan reads all headers and files never mix columns.  A row
+becomes a JSON object of its non-empty cells.
 """
 
 from __future__ import annotations
@@ -16,9 +15,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.sources.tables import Lakehouse
+
 BOM = "﻿"
-# CSV quoting as exported: cells in double quotes, a quote inside doubled.
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A cell after its comma: in double quotes, with quotes inside doubled, or up to the next comma.
+CELL = r',(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+LINE_SCHEMA = "file_name string, line_number int, line string"
 
 
 def _clean(line: Column) -> Column:
@@ -48,57 +50,28 @@ def land_json_lines(lines: DataFrame, source_system: str, ingested_at: datetime
     )
 
 
-def split_header(header: str) -> list[str]:
-    """Column names of a CSV header line (quotes removed, doubled quotes kept once)."""
-    names, cell, quoted, i = [], [], False, 0
-    while i < len(header):
-        ch = header[i]
-        if quoted:
-            if ch == '"' and i + 1 < len(header) and header[i + 1] == '"':
-                cell.append('"')
-                i += 1
-            elif ch == '"':
-                quoted = False
-            else:
-                cell.append(ch)
-        elif ch == '"':
-            quoted = True
-        elif ch == ",":
-            names.append("".join(cell))
-            cell = []
-        else:
-            cell.append(ch)
-        i += 1
-    names.append("".join(cell))
-    return names
+def split_cells(line: Column) -> Column:
+    """The cells of a CSV line; an empty cell without quotes is NULL."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), F.lit(0))
+
+    def unquoted(cell: Column) -> Column:
+        quoted = F.regexp_extract(cell, r'(?s)^,"(.*)"[^"]*$', 1)
+        return F.when(cell.startswith(',"'), F.replace(quoted, F.lit('""'), F.lit('"'))).when(cell != ",", F.substr(cell, F.lit(2)))
+
+    return F.transform(cells, unquoted)
 
 
 def land_csv_lines(lines: DataFrame, source_system: str, ingested_at: datetime | str, prefix: str) -> DataFrame:
     """One raw row per non-empty CSV data line, its payload a JSON object keyed by its file's header."""
     files = export_lines(lines, prefix).select("file_name", "line_number", _clean(F.col("line")).alias("text"))
-    headers = files.where(F.col("line_number") == 1).select("file_name", F.col("text").alias("header"))
-    data = files.where((F.col("line_number") > 1) & (F.length("text") > 0))
-    rows = data.join(headers, "file_name")
-    distinct_headers = [r["header"] for r in headers.select("header").distinct().collect()]
-    parts = []
-    for header in sorted(distinct_headers):
-        names = split_header(header)
-        schema = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
-        cells = F.from_csv(F.col("text"), schema, CSV_OPTIONS)
-        part = rows.where(F.col("header") == header).select(
-            F.to_json(cells).alias("payload"), "file_name"
-        )
-        parts.append(part)
-    if not parts:
-        return lines.sparkSession.createDataFrame(
-            [], "source_system string, payload string, file_date date, ingestion_timestamp timestamp"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
+    headers = files.where("line_number = 1").select("file_name", split_cells(F.col("text")).alias("names"))
+    rows = files.where("line_number > 1 and length(text) > 0").join(headers, "file_name")
+    pairs = F.arrays_zip("names", split_cells(F.col("text")).alias("cells"))
+    # Of columns with the same name, the first counts.
+    named = F.filter(pairs, lambda pair, i: pair["cells"].isNotNull() & (F.array_position("names", pair["names"]) == i + 1))
+    return rows.select(
         F.lit(source_system).alias("source_system"),
-        "payload",
+        F.to_json(F.map_from_entries(named)).alias("payload"),
         _file_date(F.col("file_name")).alias("file_date"),
         F.lit(ingested_at).cast("timestamp").alias("ingestion_timestamp"),
     )
@@ -114,3 +87,19 @@ def land_crm_csv(lines: DataFrame, ingested_at: datetime | str) -> DataFrame:
 
 def land_inventory_csv(lines: DataFrame, ingested_at: datetime | str) -> DataFrame:
     return land_csv_lines(lines, "ERP", ingested_at, "erp/")
+
+
+def land_new_files(lake: Lakehouse, folder: str, checkpoint: str, ingested_at: datetime | str, name: str = "landing_files.parquet") -> None:
+    """Land the export files that have arrived in ``folder`` since the last call into the lakehouse's Bronze tables.
+
+    A file stream keeps track of what has been read.  Each micro-batch is a
+    delivery of its own, so one that is repeated after a stop replaces what
+    it had landed.
+    """
+
+    def land(batch: DataFrame, number: int) -> None:
+        for table, landed in (("ecom_raw", land_ecom_files), ("crm_raw", land_crm_csv), ("inventory_raw", land_inventory_csv)):
+            lake.land(table, landed(batch, ingested_at), f"files-{number}")
+
+    lines = lake.spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", name).parquet(folder)
+    lines.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(land).start().awaitTermination()

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,21 @@ LAYOUT = {
     "inventory_raw": ("bronze", "file_date", (), schemas.RAW_FILE_SCHEMA),
     "transactions": ("silver", "sale_date", ("store_id", "product_id", "customer_id"), schemas.SILVER_TRANSACTION_SCHEMA),
     "customer_profiles_scd": ("silver", "effective_start_date", ("customer_id",), schemas.HISTORY_SCHEMA),
-    "inventory": ("silver", "snapshot_date", ("store_id", "product_id"), None),
+    "inventory": ("silver", "snapshot_date", ("store_id", "product_id"), schemas.INVENTORY_SCHEMA),
     "rejected_payloads": ("silver", "ingestion_date", (), None),
     "gold_transactions": ("gold", "sale_date", ("product_id", "store_id", "customer_id"), schemas.GOLD_TRANSACTION_SCHEMA),
     "customer_profiles": ("gold", None, ("country", "loyalty_tier"), schemas.PROFILE_SCHEMA),
     "dq_reports": ("gold", "run_as_of", (), None),
+    "silver_loads": ("silver", "ingestion_date", (), schemas.SILVER_LOAD_SCHEMA),
     "backfilled_runs": ("gold", "run_as_of", (), None),
     "stream_transactions": ("stream", "sale_date", ("store_id",), schemas.SILVER_TRANSACTION_SCHEMA),
     "stream_sales_by_store_day": ("stream", "sale_date", ("store_id",), None),
     "pos_messages_unique": ("stream", None, (), None),
 }
 
+# Bronze tables keep each delivery of a day in a folder of its own.
+DELIVERY = "delivery"
+
 
 def ddl_columns(ddl: str) -> list[str]:
     """Column names of a DDL schema string, in order."""
@@ -127,7 +132,7 @@ class Lakehouse:
     def read(self, table: str) -> DataFrame:
         """The table, or an empty frame of its schema when it has never been written."""
         _, partition, _, ddl = LAYOUT[table]
-        derived = partition in ("ingestion_date", "effective_start_date")
+        derived = partition in ("ingestion_date", "effective_start_date") and partition not in ddl_columns(ddl or "")
         if table == "customer_profiles":
             return self.read_snapshot(table)
         if not self.exists(table) and ddl is not None:
@@ -141,8 +146,18 @@ class Lakehouse:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows by column name, laid out by the table's partition and clustering."""
-        _, partition, cluster, _ = LAYOUT[table]
-        write_clustered(df, self.path(table), partition, cluster, mode="append")
+        layer, partition, cluster, _ = LAYOUT[table]
+        if layer == "bronze":
+            self.land(table, df, uuid.uuid4().hex)
+        else:
+            write_clustered(df, self.path(table), partition, cluster, mode="append")
+
+    def land(self, table: str, df: DataFrame, delivery: str) -> None:
+        """Append one delivery to a Bronze table. A delivery that comes again under the same name replaces itself."""
+        partition = LAYOUT[table][1]
+        named = _derived_partition(df, partition).withColumn(DELIVERY, F.lit(f"delivery-{delivery}"))
+        writer = named.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition, DELIVERY).parquet(self.path(table))
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (which must not read the table itself)."""
@@ -228,6 +243,17 @@ class Lakehouse:
         fs, path = self.filesystem(f"{record}/_settled")
         fs.createNewFile(path)
 
+    def mark_loaded(self, table: str, until: datetime) -> None:
+        """Record that a table holds all raw rows ingested by an instant."""
+        state = self.spark.createDataFrame([(datetime.now(timezone.utc).isoformat(), until)], "written_at string, until timestamp")
+        state.coalesce(1).write.mode("append").parquet(f"{self.root.rstrip('/')}/_loaded/{table}")
+
+    def loaded_until(self, table: str) -> datetime | None:
+        """The instant of the last such record."""
+        path = f"{self.root.rstrip('/')}/_loaded/{table}"
+        fs, base = self.filesystem(path)
+        return self.spark.read.parquet(path).agg(F.max_by("until", "written_at")).first()[0] if fs.exists(base) else None
+
     # Snapshot tables: every publish is a new version; readers take the newest complete one.
 
     def _versions(self, table: str) -> list[str]:
@@ -268,36 +294,49 @@ CATALOG = {
     ("bronze", "inventory_raw"): "inventory_raw",
     ("silver", "transactions"): "transactions",
     ("silver", "customer_profiles_scd"): "customer_profiles_scd",
+    ("silver", "inventory"): "inventory",
     ("gold", "transactions"): "gold_transactions",
     ("gold", "customer_profiles"): "customer_profiles",
 }
 
 
-def _quote(text: str) -> str:
+def quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _lies_in(lake: Lakehouse, name: str) -> bool:
+    """Whether a catalog table's files are in this lakehouse."""
+    described = lake.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    path = lambda text: lake.filesystem(text)[1].toUri().getPath().rstrip("/")
+    return described is not None and f"{path(described['data_type'])}/".startswith(f"{path(lake.root)}/")
+
+
 def create_layer_tables(lake: Lakehouse) -> list[str]:
-    """Create the three layer databases and their tables in the catalog, where absent.
+    """Create the three layer databases and their nine tables in the catalog, where absent.
 
     Tables are external Parquet tables over the lakehouse folders, so data
     written by the jobs is what the catalog serves.  The Gold customer
     snapshot table points at the newest complete version (see
-    ``point_snapshot``).
+    ``point_snapshot``).  An entry that points into another lakehouse gives
+    way to this one's; its files stay.
     """
     spark = lake.spark
     created = []
     for database in ("bronze", "silver", "gold"):
-        location = _quote(f"{lake.root.rstrip('/')}/_catalog/{database}.db")
+        location = quote(f"{lake.root.rstrip('/')}/_catalog/{database}.db")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
     for (database, name), table in CATALOG.items():
-        _, partition, _, ddl = LAYOUT[table]
+        layer, partition, _, ddl = LAYOUT[table]
         columns = ddl + (f", {partition} date" if partition in ("ingestion_date", "effective_start_date") else "")
-        partitioned = f" PARTITIONED BY ({partition})" if partition else ""
+        partitions = [partition, DELIVERY] if layer == "bronze" else [partition] if partition else []
+        columns += f", {DELIVERY} string" if layer == "bronze" else ""
+        partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         location = lake.path(table) if table != "customer_profiles" else lake.path(table) + "/_empty"
+        if spark.catalog.tableExists(f"{database}.{name}") and not _lies_in(lake, f"{database}.{name}"):
+            spark.sql(f"DROP TABLE {database}.{name}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet{partitioned} "
-            f"LOCATION {_quote(location)}"
+            f"LOCATION {quote(location)}"
         )
         created.append(f"{database}.{name}")
     return created
@@ -305,7 +344,7 @@ def create_layer_tables(lake: Lakehouse) -> list[str]:
 
 def point_snapshot(lake: Lakehouse, version_path: str) -> None:
     """Switch the catalog's Gold customer snapshot to a complete version in one step."""
-    lake.spark.sql(f"ALTER TABLE gold.customer_profiles SET LOCATION {_quote(version_path)}")
+    lake.spark.sql(f"ALTER TABLE gold.customer_profiles SET LOCATION {quote(version_path)}")
 
 
 def refresh_catalog(lake: Lakehouse) -> None:
@@ -316,3 +355,20 @@ def refresh_catalog(lake: Lakehouse) -> None:
         if LAYOUT[table][1]:
             lake.spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
         lake.spark.sql(f"REFRESH TABLE {database}.{name}")
+
+
+def table_completeness(spark: SparkSession) -> DataFrame:
+    """A data dictionary of the layer tables: per column its type, the table's rows and those where it is filled.
+
+    Each table is read once, whatever its number of columns.
+    """
+    parts = []
+    for (database, name), table in CATALOG.items():
+        rows = spark.table(f"{database}.{name}").select(*ddl_columns(LAYOUT[table][3]))
+        counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.struct(*[F.count(c).alias(c) for c in rows.columns]).alias("filled"))
+        columns = F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col("rows").alias("row_count"), F.col(f"filled.{f.name}").alias("filled_rows"))
+            for f in rows.schema
+        ])
+        parts.append(counts.select(F.lit(f"{database}.{name}").alias("table_name"), F.inline(columns)))
+    return reduce(DataFrame.unionByName, parts)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillstream.functions.payload import PARSER_OPTIONS, WRAPPED, WRAPPER_START
+from tillstream.functions.payload import ARRAY_END, ARRAY_START, PARSER_OPTIONS, elements_schema
 from tillstream.functions.temporal import DATE_TEXT, INSTANT_TEXT
 from tillstream.operators.customers import CRM_FIELDS, TIER_FIELDS
 from tillstream.schemas import SILVER_TRANSACTION_COLUMNS
+from tillstream.sources.bronze import parquet_source
 
 LATEST_VIEW = "silver.transactions_latest"
 STAGING_VIEW = "silver.crm_customer_staging"
@@ -22,10 +23,6 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _path(path: str) -> str:
-    return "parquet.`" + path.replace("`", "``") + "`"
-
-
 def _field_text(field: str) -> str:
     value = f"_p.`{field}`"
     kind = f"schema_of_variant({value})"
@@ -39,14 +36,13 @@ def latest_view_sql(silver_path: str) -> str:
     ties = ", ".join(f"{c} ASC NULLS FIRST" for c in SILVER_TRANSACTION_COLUMNS if c not in ("transaction_id", "ingestion_timestamp"))
     return (
         f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id "
-        f"ORDER BY ingestion_timestamp DESC, {ties}) AS _version_rank FROM {_path(silver_path)}) "
+        f"ORDER BY ingestion_timestamp DESC, {ties}) AS _version_rank FROM {parquet_source(silver_path)}) "
         f"WHERE _version_rank = 1"
     )
 
 
-def staging_view_sql(crm_path: str) -> str:
-    """SELECT of typed CRM staging rows over a raw CRM folder or file."""
-    schema = f"{WRAPPED} struct<" + ", ".join(f"`{f}`: variant" for f in CRM_FIELDS) + ">"
+def staging_view_sql(crm_source: str) -> str:
+    """SELECT of typed CRM staging rows over a table expression with the raw CRM rows."""
     options = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in PARSER_OPTIONS.items()) + ")"
     raw_id = _field_text("customer_id")
     usable = f"_p IS NOT NULL AND ({raw_id}) IS NOT NULL"
@@ -68,20 +64,19 @@ def staging_view_sql(crm_path: str) -> str:
     )
     return (
         f"SELECT inline(CASE WHEN {usable} THEN array({row}) END) FROM "
-        f"(SELECT *, from_json(concat({_literal(WRAPPER_START)}, payload, '}}'), {_literal(schema)}, {options}).{WRAPPED} AS _p FROM {_path(crm_path)})"
+        f"(SELECT *, CASE WHEN size(_e) = 2 THEN _e[0] END AS _p FROM "
+        f"(SELECT *, from_json(concat('{ARRAY_START}', payload, '{ARRAY_END}'), {_literal(elements_schema(CRM_FIELDS))}, {options}) AS _e FROM {crm_source}))"
     )
 
 
-def register_views(lake, bronze=None, crm_path: str | None = None) -> list[str]:
+def register_views(lake, bronze=None) -> list[str]:
     """Create or replace both views (the latest view once Silver exists); returns their names."""
     spark = lake.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS silver LOCATION {_literal(lake.root.rstrip('/') + '/_catalog/silver.db')}")
     if lake.exists("transactions"):
         spark.sql(f"CREATE OR REPLACE VIEW {LATEST_VIEW} AS {latest_view_sql(lake.path('transactions'))}")
-    if crm_path is None and bronze is not None:
-        crm_path = f"{bronze.folder.rstrip('/')}/crm_raw.parquet"
-    if crm_path is not None:
-        spark.sql(f"CREATE OR REPLACE VIEW {STAGING_VIEW} AS {staging_view_sql(crm_path)}")
+    if bronze is not None:
+        spark.sql(f"CREATE OR REPLACE VIEW {STAGING_VIEW} AS {staging_view_sql(bronze.crm_source())}")
     return [LATEST_VIEW, STAGING_VIEW]
 
 

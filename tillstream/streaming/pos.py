@@ -10,7 +10,7 @@ so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from tillstream.functions.measures import net_amount
 from tillstream.operators import normalize, versions
 from tillstream.plans.jobs import in_partitions, plan_gold_merge
 from tillstream.schemas import SILVER_TRANSACTION_COLUMNS
-from tillstream.sources.tables import Lakehouse, dates_from_text, dates_to_text
+from tillstream.sources.tables import DELIVERY, Lakehouse, dates_from_text, dates_to_text
 
 MESSAGE_SCHEMA = "message_id string, publish_time timestamp, ordering_key string, data string"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -42,8 +42,10 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
     return query
 
 
-def land_pos(messages: DataFrame, lake: Lakehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append every delivered message to Bronze POS, stamped with its landing time.
+def land_pos(
+    messages: DataFrame, lake: Lakehouse, checkpoint: str, available_now: bool = True, arrival: Column | None = None
+) -> StreamingQuery:
+    """Append every delivered message to Bronze POS, stamped with its landing time or with ``arrival``.
 
     The file sink commits each micro-batch atomically in its metadata log, so
     a restart from the checkpoint neither loses nor repeats a batch.
@@ -51,12 +53,12 @@ def land_pos(messages: DataFrame, lake: Lakehouse, checkpoint: str, available_no
     raw = messages.select(
         F.lit("POS").alias("source_system"),
         F.col("data").alias("payload"),
-        F.current_timestamp().alias("ingestion_timestamp"),
-    ).withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
+        (F.current_timestamp() if arrival is None else arrival).alias("ingestion_timestamp"),
+    ).withColumns({"ingestion_date": F.to_date("ingestion_timestamp"), DELIVERY: F.lit("stream")})
     writer = (
         raw.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
-        .partitionBy("ingestion_date")
+        .partitionBy("ingestion_date", DELIVERY)
         .outputMode("append")
         .option("path", lake.path("pos_raw"))
     )
