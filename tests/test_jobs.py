@@ -180,7 +180,7 @@ def test_stream_restart_lands_each_message_once(spark, scratch, small):
 def test_stream_refresh_is_latest_per_id_and_replay_safe(spark, scratch, small):
     lake = Lakehouse(spark, scratch)
     stream = pos.read_messages(spark, small)
-    pos.refresh_transactions(stream, lake, f"{scratch}/_checkpoints/refresh", with_totals=True)
+    pos.refresh_transactions(stream, lake, f"{scratch}/_checkpoints/refresh", pos.STORE_DAY_TOTALS)
     table = lake.read("stream_transactions")
     raw = spark.read.parquet(f"{small}/pos_messages.parquet").select(
         F.lit("POS").alias("source_system"), F.col("data").alias("payload"), F.col("publish_time").alias("ingestion_timestamp")
@@ -189,7 +189,7 @@ def test_stream_refresh_is_latest_per_id_and_replay_safe(spark, scratch, small):
     assert table.count() == expected.count()
     assert table.select("transaction_id").distinct().count() == table.count()
     # Replaying the whole input as one batch changes nothing.
-    pos.merge_batch(lake, spark.read.parquet(f"{small}/pos_messages.parquet"), with_totals=True)
+    pos.merge_batch(lake, spark.read.parquet(f"{small}/pos_messages.parquet"), pos.STORE_DAY_TOTALS)
     assert _rows(lake.read("stream_transactions")) == _rows(table)
     totals = lake.read("stream_sales_by_store_day")
     direct = pos.store_day_totals(lake.read("stream_transactions"))
@@ -232,17 +232,16 @@ def test_stopped_merge_is_completed_by_the_next(spark, scratch, monkeypatch, sto
     assert not lake.unfinished("switch-gold_transactions")
 
 
-def test_replay_after_a_stop_writes_the_totals(spark, scratch, small, monkeypatch):
+def test_replay_after_a_stop_writes_the_totals(spark, scratch, small):
     lake = Lakehouse(spark, scratch)
     messages = spark.read.parquet(f"{small}/pos_messages.parquet").limit(50)
 
     def stopped(transactions):
         raise RuntimeError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(pos, "store_day_totals", stopped)
-        pos.merge_batch(lake, messages, with_totals=True)
-    pos.merge_batch(lake, messages, with_totals=True)
+    with pytest.raises(RuntimeError, match="stopped"):
+        pos.merge_batch(lake, messages, {"stream_sales_by_store_day": stopped})
+    pos.merge_batch(lake, messages, pos.STORE_DAY_TOTALS)
     columns = ["store_id", "sale_date", "sales", "returns", "net_amount"]
     totals = lake.read("stream_sales_by_store_day").select(*columns)
     assert _rows(totals) == _rows(pos.store_day_totals(lake.read("stream_transactions")).select(*columns))

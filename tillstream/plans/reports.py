@@ -166,15 +166,19 @@ def lookback_window(spark: SparkSession, folder: str) -> DataFrame:
     return versions.lookback_window(layers.silver(layers.bronze(spark, folder)), REPORT_AS_OF, days=3)
 
 
-def upsert_newer(spark: SparkSession, folder: str) -> DataFrame:
-    """The lookback rows merged into Gold as it stood before the lookback began."""
+def gold_and_lookback(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Gold as it stood before the lookback began, and the lookback rows in Gold columns."""
     b = layers.bronze(spark, folder)
     silver = layers.silver(b)
     before = versions.to_gold_columns(
         versions.latest_wins(silver.where("ingestion_timestamp < timestamp'2024-12-29 00:00:00'"))
     )
-    recent = versions.lookback_window(silver, REPORT_AS_OF, days=3)
-    return versions.upsert_newer(before, versions.to_gold_columns(recent))
+    return before, versions.to_gold_columns(versions.lookback_window(silver, REPORT_AS_OF, days=3))
+
+
+def upsert_newer(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookback rows merged into Gold as it stood before the lookback began."""
+    return versions.upsert_newer(*gold_and_lookback(spark, folder))
 
 
 def stage_crm(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +201,7 @@ def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
 BATCH_SPLIT_DATE = "2024-12-01"
 
 
-def _history_and_batch(spark: SparkSession, folder: str):
+def history_and_batch(spark: SparkSession, folder: str):
     crm = layers.bronze(spark, folder).crm_raw
     before = customers.scd2_history(crm.where(f"file_date < date'{BATCH_SPLIT_DATE}'"))
     batch = customers.with_record_hash(customers.stage_crm(crm.where(f"file_date >= date'{BATCH_SPLIT_DATE}'")))
@@ -205,18 +209,18 @@ def _history_and_batch(spark: SparkSession, folder: str):
 
 
 def scd2_close(spark: SparkSession, folder: str) -> DataFrame:
-    history, changes = _history_and_batch(spark, folder)
+    history, changes = history_and_batch(spark, folder)
     return customers.close_changed(history, changes)
 
 
 def scd2_open(spark: SparkSession, folder: str) -> DataFrame:
-    history, changes = _history_and_batch(spark, folder)
+    history, changes = history_and_batch(spark, folder)
     return customers.open_changed(history, changes)
 
 
 def dq_scd_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Structural checks of the history after one batch applied by close-then-open."""
-    history, changes = _history_and_batch(spark, folder)
+    history, changes = history_and_batch(spark, folder)
     applied = customers.close_changed(history, changes).unionByName(customers.open_changed(history, changes))
     return quality.scd_integrity(applied)
 

@@ -12,8 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators import analytics, customers, normalize, versions
-from tillstream.operators.quality import QualityGateError
+from tillstream.operators import analytics, customers, normalize, quality, versions
+from tillstream.operators.quality import QualityGateError, enforce_gate
 from tillstream.plans import backfill, history_batches, jobs, layers, loads, reports
 from tillstream.plans.layers import REPORT_AS_OF
 from tillstream.schemas import GOLD_TRANSACTION_COLUMNS, SILVER_TRANSACTION_COLUMNS
@@ -22,7 +22,7 @@ from tillstream.sources import landing, publishes, tables
 from tillstream.sources.bronze import BRONZE_TABLES, Bronze, LandedBronze, MixedBronze, ingested_by, ingested_since
 from tillstream.sources.tables import Lakehouse
 from tillstream.streaming import pos
-from tillstream.sources.views import register_views as register, view_row_counts
+from tillstream.sources.views import LATEST_VIEW, STAGING_VIEW, register_views as register, view_row_counts
 
 # Silver as it stood before the exports of this instant were appended.
 APPEND_SPLIT = "2024-12-01T00:00:00Z"
@@ -142,10 +142,64 @@ def replace_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw sales rows that normalisation drops, written to a table of their own."""
     lake = _lake(spark, "quarantine")
     return jobs.quarantine_rejected(lake, layers.bronze(spark, folder))
 
 
+def unify_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sales channels appended to Silver, every version and repeat kept."""
+    return write_clustered(spark, folder)
+
+
+def transactions_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every transaction, read through its view over Silver."""
+    register_views(spark, folder)
+    return spark.table(LATEST_VIEW)
+
+
+def stage_crm(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed CRM rows, read through their view over Bronze."""
+    register(_lake(spark, "stage-crm"), layers.bronze(spark, folder))
+    return spark.table(STAGING_VIEW)
+
+
+def clean_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily stock snapshots as stored in Silver."""
+    return jobs.refresh_inventory(_lake(spark, "inventory"), layers.bronze(spark, folder))
+
+
+def scd2_open(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a batch of changes opens, appended to the stored customer history."""
+    lake = _lake(spark, "open-versions")
+    history, changes = reports.history_and_batch(spark, folder)
+    lake.append("customer_profiles_scd", history)
+    opened = lake.staging_path("opened")
+    customers.open_changed(lake.read("customer_profiles_scd"), changes).write.parquet(opened)
+    lake.append("customer_profiles_scd", spark.read.parquet(opened))
+    return spark.read.parquet(opened)
+
+
+def upsert_newer(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored Gold after merging the lookback rows, which rewrites only the sale dates that change."""
+    lake = _lake(spark, "upsert")
+    before, recent = reports.gold_and_lookback(spark, folder)
+    lake.overwrite("gold_transactions", before)
+    return jobs.merge_into_gold(lake, recent)
+
+
+def dq_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict of the quality gate for candidate Gold tables; the report is stored before a failed check stops the run."""
+    lake = _lake(spark, "gate")
+    rows = jobs.write_report(lake, reports.dq_report(spark, folder), REPORT_AS_OF)
+    try:
+        enforce_gate(rows)
+        jobs.replay_bronze(lake, layers.bronze(spark, folder), REPORT_AS_OF)
+    except QualityGateError:
+        pass  # Nothing is published; the stored report says why.
+    return quality.dq_gate(jobs.read_report(lake, REPORT_AS_OF))
+
+
 def create_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The nine layer tables created in the catalog and filled from Bronze, described column by column."""
     lake, bronze = _lake(spark, "layer-tables"), layers.bronze(spark, folder)
@@ -288,12 +342,23 @@ def stream_refresh_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sales_by_store_day(spark: SparkSession, folder: str) -> DataFrame:
     """Live store/day totals over the streamed latest transactions."""
     lake, messages, checkpoint = _stream_lake(spark, folder, "stream-totals")
-    pos.refresh_transactions(messages, lake, checkpoint, with_totals=True)
+    pos.refresh_transactions(messages, lake, checkpoint, pos.STORE_DAY_TOTALS)
     return lake.read("stream_sales_by_store_day").select(
         "store_id", "sale_date", "sales", "returns", "net_amount"
     )
 
 
+def stream_sales_by_country_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Live totals per sale day, customer country and tier over the streamed latest transactions."""
+    lake, messages, checkpoint = _stream_lake(spark, folder, "stream-country-tier")
+    jobs.crm_to_history(lake, layers.bronze(spark, folder))
+    profiles = customers.current_versions(lake.read("customer_profiles_scd"))
+    pos.refresh_transactions(messages, lake, checkpoint, {"stream_sales_by_country_tier": lambda rows: pos.country_tier_totals(rows, profiles)})
+    return lake.read("stream_sales_by_country_tier").select(
+        "sale_date", "country", "loyalty_tier", "sales", "returns", "net_amount", "customers"
+    )
+
+
 def scd2_incremental_by_file_date(spark: SparkSession, folder: str) -> DataFrame:
     """The customer history after applying every CRM export date as its own batch."""
     lake = _lake(spark, "history-batches")

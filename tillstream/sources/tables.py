@@ -39,6 +39,7 @@ LAYOUT = {
     "backfilled_runs": ("gold", "run_as_of", (), None),
     "stream_transactions": ("stream", "sale_date", ("store_id",), schemas.SILVER_TRANSACTION_SCHEMA),
     "stream_sales_by_store_day": ("stream", "sale_date", ("store_id",), None),
+    "stream_sales_by_country_tier": ("stream", "sale_date", ("country", "loyalty_tier"), None),
     "pos_messages_unique": ("stream", None, (), None),
 }
 

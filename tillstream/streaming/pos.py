@@ -10,6 +10,8 @@ so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,7 @@ MESSAGE_SCHEMA = "message_id string, publish_time timestamp, ordering_key string
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 # Sale dates merged into the transactions table whose totals are not written yet.
 STALE_TOTALS = "stale-totals"
+Totals = dict[str, Callable[[DataFrame], DataFrame]]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -94,15 +97,39 @@ def store_day_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(lake: Lakehouse, batch: DataFrame, with_totals: bool = False) -> None:
+def country_tier_totals(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Sales, returns, net amount and distinct customers per sale day, customer country and loyalty tier.
+
+    A transaction without a customer, or whose customer has no profile,
+    counts under NULL country and tier.  Customers are reduced to one row per
+    day before the join, so a busy account is looked up once a day.
+    """
+    per_customer = transactions.groupBy("sale_date", "customer_id").agg(
+        F.count_if(~F.col("is_return")).alias("sales"),
+        F.count_if(F.col("is_return")).alias("returns"),
+        net_amount(F.col("sale_amount"), F.col("is_return")).alias("net_amount"),
+    )
+    known = profiles.select("customer_id", "country", "loyalty_tier")
+    return per_customer.join(known, "customer_id", "left").groupBy("sale_date", "country", "loyalty_tier").agg(
+        F.sum("sales").alias("sales"),
+        F.sum("returns").alias("returns"),
+        F.sum("net_amount").cast("decimal(38,9)").alias("net_amount"),
+        F.count("customer_id").alias("customers"),
+    )
+
+
+STORE_DAY_TOTALS: Totals = {"stream_sales_by_store_day": store_day_totals}
+
+
+def merge_batch(lake: Lakehouse, batch: DataFrame, totals: Totals | None = None) -> None:
     """Normalise one micro-batch of messages and merge its latest versions into the table.
 
     The merge is strictly-newer-wins, so replaying a batch leaves the table
-    unchanged.  With ``with_totals`` the store/day totals of every touched
-    sale date are recomputed from the merged table and replaced, so a
-    corrected version replaces the old one's contribution.  Touched dates
-    stay on record until their totals are written: a replay after a stop in
-    between finds nothing to merge, but still renews the totals.
+    unchanged.  ``totals`` names tables of daily totals and how to compute them.
+    Those of every touched sale date are computed from the merged table and
+    replaced, so a corrected version replaces the old one's contribution.
+    Touched dates stay on record until their totals are written: a replay
+    after a stop in between finds nothing to merge, but still renews the totals.
     """
     raw = batch.select(
         F.lit("POS").alias("source_system"),
@@ -113,10 +140,11 @@ def merge_batch(lake: Lakehouse, batch: DataFrame, with_totals: bool = False) ->
     lake.finish_switch("stream_transactions")
     target = lake.read("stream_transactions")
     content, touched = plan_gold_merge(target, latest, columns=SILVER_TRANSACTION_COLUMNS)
-    if not with_totals:
+    if not totals:
         lake.replace_partitions("stream_transactions", content, touched)
         return
-    lake.finish_switch("stream_sales_by_store_day")
+    for table in totals:
+        lake.finish_switch(table)
     stale = lake.unfinished(STALE_TOTALS)
     dates = list({*touched, *(d for value in stale.values() for d in dates_from_text(value["dates"]))})
     if not dates:
@@ -124,7 +152,8 @@ def merge_batch(lake: Lakehouse, batch: DataFrame, with_totals: bool = False) ->
     with lake.pending(STALE_TOTALS, {"dates": dates_to_text(dates)}):
         lake.replace_partitions("stream_transactions", content, touched)
         merged = lake.read("stream_transactions").where(in_partitions("sale_date", dates))
-        lake.replace_partitions("stream_sales_by_store_day", store_day_totals(merged), dates)
+        for table, compute in totals.items():
+            lake.replace_partitions(table, compute(merged), dates)
     for record in stale:
         lake.settle(record)
 
@@ -133,12 +162,12 @@ def refresh_transactions(
     messages: DataFrame,
     lake: Lakehouse,
     checkpoint: str,
-    with_totals: bool = False,
+    totals: Totals | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the job's transactions table current with the latest version of each id."""
     writer = (
         messages.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _batch_id: merge_batch(lake, batch, with_totals))
+        .foreachBatch(lambda batch, _batch_id: merge_batch(lake, batch, totals))
     )
     return _run(writer, available_now)
