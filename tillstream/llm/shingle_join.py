@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import combinations
 from math import ceil, log
 
 import numpy as np
@@ -37,6 +38,8 @@ CELL_SHINGLES = 2_000_000
 #: Texts of a divided group that all its cells hold, so that what links to them is linked across cells.
 PIVOTS = 32
 LEAF = 32
+#: Empty segments that one key stands for, at most.
+EMPTY_TOGETHER = 5
 #: Slots of the table that tells which texts may have a candidate.
 KEY_SLOTS = 1 << 22
 _BITS = 1 << 16
@@ -74,8 +77,8 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     Sets of one size class have the same number of segments: more than the shingles in which two of them can differ
     and still link. A key stands for the content of one segment. A set takes part in its own class and, if a larger
-    set could link with it, in that one's. Segments that are empty in both sets say nothing; sets with so many
-    of them that no other segment need be equal share one key more.
+    set could link with it, in that one's. Segments that are empty in both sets are equal, too. Sets with so many of them
+    that no other segment need be equal also have keys for the places of some that are empty together.
     """
     keys = []
     size = len(shingles)
@@ -90,10 +93,25 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         content = sums[bounds[full + 1]] - sums[bounds[full]]
         keys.append(mix(content + mix(full.astype(np.uint64) + np.uint64(number << 40))))
         if len(full) <= differing:
-            keys.append(mix(np.array([number], np.uint64)))
+            keys.append(_empty_keys(np.flatnonzero(np.diff(bounds) == 0), segments - differing, number))
     return np.concatenate(keys)
 
 
+def _empty_keys(empty: np.ndarray, shared: int, number: int) -> np.ndarray:
+    """Keys for the places of empty segments such that two sets with `shared` of them in common have a common key.
+
+    Places are dealt into lots, few enough that one lot must hold `together` of the common ones.
+    """
+    together = min(shared, EMPTY_TOGETHER)
+    lots = (shared - 1) // (together - 1)
+    found = [places for lot in range(lots) for places in combinations(empty[empty % lots == lot].tolist(), together)]
+    places = np.array(found, dtype=np.uint64).reshape(-1, together)
+    keys = np.full(len(places), number, dtype=np.uint64)
+    for column in places.T:
+        keys = mix(keys * np.uint64(3) + column + np.uint64(1))
+    return keys
+
+
 def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """For each text: key, shingles (their number), digest of the set, its segments, and mates.
 
