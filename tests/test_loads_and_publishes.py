@@ -6,12 +6,13 @@ import json
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators import analytics, customers, normalize, versions
+from tillstream.operators import analytics, customers, inventory, normalize, versions
 from tillstream.plans import jobs, layers, loads, runs
 from tillstream.schemas import GOLD_TRANSACTION_SCHEMA, SILVER_TRANSACTION_COLUMNS
 from tillstream.sources import landing, publishes, tables
@@ -194,6 +195,15 @@ def test_stock_cover(spark):
     assert {(r.store_id, r.product_id): (r.units_sold, r.days_of_cover) for r in found} == {(1, 1): (4, 10.0), (1, 2): (1, None), (1, 3): (8, -2.0), (None, 1): (0, None)}
 
 
+def test_stock_value_is_exact(spark):
+    rows = [(3, "0.123456789"), (-2, "5"), (None, "1"), (2, None), (2, "3000000000.5"), (9_000_000_000, "1.000000001")]
+    typed = spark.createDataFrame(rows, "quantity_on_hand long, price string").withColumn("price", F.col("price").cast("decimal(38,9)"))
+    days = typed.withColumns({"snapshot_date": F.current_date(), "store_id": F.lit(1)})
+    found = inventory.stock_value_by_store_day(days).first()
+    assert found.stock_value == Decimal("0.370370367") + Decimal("6000000001") + Decimal("9000000009")
+    assert (found.valued_products, found.unvalued_products) == (4, 2)
+
+
 def test_stored_sales_are_ordered_pruned_and_seen_by_the_view(spark, scratch):
     lake = Lakehouse(spark, scratch)
     rows = spark.range(400).select(
