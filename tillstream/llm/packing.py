@@ -63,14 +63,15 @@ def pack_batches(sequences: DataFrame, budget: int, buckets: int = 16, length: s
     limits = best_limits(histogram[length].to_numpy().astype(np.int64), histogram["count"].to_numpy(), buckets)
     if not limits:
         return sequences.withColumns({"padded_length": F.lit(0), "batch": F.lit(0).cast("long"), "place": F.lit(0)})
-    padded = F.coalesce(*(F.when(F.col(length) <= limit, limit) for limit in limits))
-    dealt = sequences.withColumns({"padded_length": padded.cast("int"), "_part": F.pmod(F.xxhash64(key, *(["part"] if "part" in sequences.columns else [])), F.lit(PARTS))})
-    sizes = dealt.groupBy("padded_length", "_part").count()
-    before = Window.partitionBy("padded_length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(sizes.select("padded_length", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first")))
-    number = F.col("_first") + F.row_number().over(Window.partitionBy("padded_length", "_part").orderBy(key)) - 1
+    # The row travels as one column, so that its own columns may have any names.
+    rows = sequences.select(F.struct("*").alias("row"), F.col(length).alias("length"), F.xxhash64(key, *(["part"] if "part" in sequences.columns else [])).alias("hash"))
+    padded = F.coalesce(*(F.when(F.col("length") <= limit, limit) for limit in limits))
+    dealt = rows.select("row", padded.cast("int").alias("padded_length"), F.pmod("hash", F.lit(PARTS)).alias("deal"))
+    sizes = dealt.groupBy("padded_length", "deal").count()
+    before = Window.partitionBy("padded_length").orderBy("deal").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(sizes.select("padded_length", "deal", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")))
+    number = F.col("first") + F.row_number().over(Window.partitionBy("padded_length", "deal").orderBy(F.col("row")[key])) - 1
     room = F.greatest(F.floor(F.lit(budget) / F.greatest("padded_length", F.lit(1))), F.lit(1))
-    numbered = dealt.join(offsets, ["padded_length", "_part"]).withColumn("_number", number)
-    placed = numbered.withColumns({"batch": F.floor(F.col("_number") / room).cast("long"), "place": F.pmod("_number", room).cast("int")})
-    own = [name for name in sequences.columns if name not in ("padded_length", "batch", "place")]
-    return placed.select(*own, "padded_length", "batch", "place")
+    numbered = dealt.join(offsets, ["padded_length", "deal"]).withColumn("number", number)
+    own = [F.col("row")[name].alias(name) for name in sequences.columns if name not in ("padded_length", "batch", "place")]
+    return numbered.select(*own, "padded_length", F.floor(F.col("number") / room).cast("long").alias("batch"), F.pmod("number", room).cast("int").alias("place"))
