@@ -81,9 +81,11 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token ids in shuffled training order; returns where each sequence lies."""
-    sequences = training_order.token_sequences(_documents(spark, folder), tokenizer_file(RANKS), CONTEXT, END_OF_TEXT)
+    documents, ranks = _documents(spark, folder), tokenizer_file(RANKS)
+    by_use = training_order.ids_by_use(documents, ranks, END_OF_TEXT)
+    sequences = training_order.token_sequences(documents, ranks, CONTEXT, END_OF_TEXT, by_use)
     target = f"{state_root(spark)}/training_order-{uuid.uuid4().hex}"
-    placed = training_order.write_shards(sequences, target, CONTEXT, END_OF_TEXT, key=20)
+    placed = training_order.write_shards(sequences, target, CONTEXT, END_OF_TEXT, by_use, key=20)
     return placed.select("slot", "shard", "n_tokens", F.col("keys").alias("doc_ids"), F.lit(target).alias("folder"))
 
 
