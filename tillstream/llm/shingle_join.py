@@ -37,6 +37,8 @@ CELL_SHINGLES = 2_000_000
 #: Texts of a divided group that all its cells hold, so that what links to them is linked across cells.
 PIVOTS = 32
 LEAF = 32
+#: Shingles whose segments meet in one task, about.
+PART_SHINGLES = 1 << 22
 #: Slots of the table that tells which texts may have a candidate.
 KEY_SLOTS = 1 << 22
 _BITS = 1 << 16
@@ -74,8 +76,8 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     Sets of one size class have the same number of segments: more than the shingles in which two of them can differ
     and still link. A key stands for the content of one segment. A set takes part in its own class and, if a larger
-    set could link with it, in that one's. Segments that are empty in both sets say nothing; sets with so many
-    of them that no other segment need be equal share one key more.
+    set could link with it, in that one's. Segments that are empty in both sets say nothing. Only if a set can differ from
+    a partner in as many shingles as it has other segments, it also gets a key that all such sets share; few do.
     """
     keys = []
     size = len(shingles)
@@ -89,65 +91,99 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         full = np.flatnonzero(np.diff(bounds))
         content = sums[bounds[full + 1]] - sums[bounds[full]]
         keys.append(mix(content + mix(full.astype(np.uint64) + np.uint64(number << 40))))
-        if len(full) <= differing:
+        partner = min(largest, 100 * size // percent)
+        if len(full) <= (size + partner) * (100 - percent) // (100 + percent):
             keys.append(mix(np.array([number], np.uint64)))
     return np.concatenate(keys)
 
 
-def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each text: key, shingles (their number), digest of the set, its segments, and mates.
+def _digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def _code(digest: bytes) -> int:
+    """A short name for a set. Sets that share one by chance only become candidates together."""
+    return int.from_bytes(digest[:8], "little", signed=True)
 
-    Where texts of one batch share a segment, only the one with the smallest key has it; that one is a mate of the others.
-    """
+
+def _profiles(texts: DataFrame, words: int) -> DataFrame:
+    """For each text: key, shingles (their number), digest and code of the set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, found = [], [], [np.zeros(0, np.uint64)]
+            sizes, digests = [], []
             for own in shingle_sets(batch["text"], words):
                 sizes.append(len(own))
-                digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                found.append(segment_keys(own, percent) if len(own) else own)
-            keys = batch["key"].to_numpy(zero_copy_only=False) if not batch["key"].null_count else np.array([-1 if k is None else k for k in batch["key"].to_pylist()])
-            usable = np.asarray(batch["key"].is_valid())
-            owners = np.repeat(np.arange(len(sizes)), [len(each) for each in found[1:]])
-            segments = np.concatenate(found).view(np.int64)
-            segments, owners = segments[usable[owners]], owners[usable[owners]]
-            order = np.lexsort((keys[owners], segments))
-            segments, owners = segments[order], owners[order]
-            first = np.concatenate([[True], segments[1:] != segments[:-1]])[: len(segments)]
-            least = keys[owners][np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
-            mates = np.unique(np.stack([owners[~first], least[~first]]), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(owners[first], segments[first], len(sizes)), _lists(*mates, len(sizes))],
-                ["key", "shingles", "digest", "segments", "mates"],
-            )
-
-    return texts.mapInArrow(profile, "key long, shingles long, digest binary, segments array<long>, mates array<long>")
+                digests.append(_digest(own))
+            columns = [batch["key"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(map(_code, digests), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "shingles", "digest", "code"])
+
+    return texts.mapInArrow(profile, "key long, shingles long, digest binary, code long")
+
+
+def _first_reached(owners: np.ndarray, segments: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` owners the first one that shared segments lead to, itself included."""
+    order = np.argsort(segments, kind="stable")
+    again = np.diff(segments[order]) == 0
+    shared = order[np.append(again, False) | np.append(False, again)] if len(order) else order
+    owners, segments = owners[shared], np.unique(segments[shared], return_inverse=True)[1]
+    first = np.arange(size)
+    while len(owners):
+        of_segment = np.full(int(segments.max()) + 1, size)
+        np.minimum.at(of_segment, segments, first[owners])
+        renewed = first.copy()
+        np.minimum.at(renewed, owners, of_segment[segments])
+        renewed = renewed[renewed]
+        if np.array_equal(renewed, first):
+            break
+        first = renewed
+    return first
+
+
+def _segments(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(segment, code) of the sets of all texts.
+
+    Sets of one batch that segments connect appear as one: the first of them has the segments of all. Each of the others
+    shares one more segment with it, made from its own code.
+    """
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {}
+            for own in shingle_sets(batch["text"], words):
+                code = _code(_digest(own))
+                if len(own) and code not in found:
+                    found[code] = segment_keys(own, percent)
+            if not found:
+                continue
+            codes = np.fromiter(found, np.int64, len(found))
+            owners = np.repeat(np.arange(len(codes)), [len(each) for each in found.values()])
+            segments = np.concatenate(list(found.values())).view(np.int64)
+            first = _first_reached(owners, segments, len(codes))
+            segments, places = np.unique(segments, return_index=True)
+            others = np.flatnonzero(first != np.arange(len(codes)))
+            ties = mix(~codes[others].view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_pydict(
+                {"segment": np.concatenate([segments, ties, ties]), "code": np.concatenate([codes[first[owners[places]]], codes[others], codes[first[others]]])}
+            )
 
-def _lists(owners: np.ndarray, values: np.ndarray, size: int) -> pa.ListArray:
-    """The values of each owner."""
-    order = np.argsort(owners, kind="stable")
-    offsets = np.searchsorted(owners[order], np.arange(size + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(values[order], pa.int64()))
+    return texts.where("key is not null").mapInArrow(cut, "segment long, code long")
 
 
-def _segment_links(rows: DataFrame) -> DataFrame:
-    """Links (a, b) from each key to the smallest with which it shares a segment."""
+def _segment_links(segments: DataFrame, parts: int) -> DataFrame:
+    """Links (a, b) that connect all codes which segments connect."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(batch["segment"].to_numpy(), batch["key"].to_numpy()) for batch in batches]
+        held = [(batch["segment"].to_numpy(), batch["code"].to_numpy()) for batch in batches]
         if held:
-            segments, keys = (np.concatenate(each) for each in zip(*held, strict=True))
-            order = np.lexsort((keys, segments))
-            segments, keys = segments[order], keys[order]
-            first = np.concatenate([[True], segments[1:] != segments[:-1]])
-            least = keys[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
-            pairs = np.unique(np.stack([keys, least])[:, keys != least], axis=1)
-            yield pa.RecordBatch.from_pydict({"a": pairs[0], "b": pairs[1]})
+            own, codes = (np.concatenate(each) for each in zip(*held, strict=True))
+            del held
+            codes, owners = np.unique(codes, return_inverse=True)
+            first = _first_reached(owners, own, len(codes))
+            linked = first != np.arange(len(codes))
+            yield pa.RecordBatch.from_pydict({"a": codes[linked], "b": codes[first[linked]]})
 
-    across = rows.select("key", F.explode("segments").alias("segment")).repartition("segment").mapInArrow(link, "a long, b long")
-    return across.unionByName(rows.select(F.col("key").alias("a"), F.explode("mates").alias("b")))
+    return segments.repartition(parts, "segment").mapInArrow(link, "a long, b long")
 
 
 @dataclass
@@ -267,11 +303,13 @@ def shingle_groups(documents: DataFrame, words: int = 5, percent: int = 80, key:
     key have no component. Other columns are left out.
     """
     texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    rows = materialize(_profiles(texts, words, percent))
-    classes = rows.where("shingles > 0").groupBy("digest").agg(F.min("key").alias("node"))
-    copies = rows.where("shingles > 0 and key is not null").select("key", "shingles", "digest").join(classes, "digest")
-    groups = connected_components(_segment_links(rows)).select(F.col("node").alias("key"), F.col("component").alias("group"))
-    members = groups.join(copies.where("key = node").select("key", "shingles"), "key")
+    rows = materialize(_profiles(texts, words))
+    keyed = rows.where("shingles > 0 and key is not null")
+    classes = keyed.groupBy("digest").agg(F.min("key").alias("node"), F.first("code").alias("code"), F.first("shingles").alias("shingles"))
+    copies = keyed.select("key", "digest").join(classes.select("digest", "node"), "digest")
+    parts = 1 + (keyed.agg(F.sum("shingles")).first()[0] or 0) // PART_SHINGLES
+    groups = connected_components(_segment_links(_segments(texts, words, percent), parts)).select(F.col("node").alias("code"), F.col("component").alias("group"))
+    members = groups.join(classes, "code").select("group", F.col("node").alias("key"), "shingles")
     alone = members.groupBy("group").count().where("count = 1")
     members = materialize(members.join(alone, "group", "left_anti"))
     links = _link_groups(members, texts, words, percent)
