@@ -41,3 +41,7 @@ def folder(spark, scratch):
 
 def test_messages_are_landed(spark, folder):
     assert sorted(row["payload"] for row in runs.stream_land_pos(spark, folder).collect()) == [_sale(n) for n in (1, 2, 3, 3)]
+
+
+def test_messages_are_kept_once(spark, folder):
+    assert sorted(row["message_id"] for row in runs.stream_message_dedup(spark, folder).collect()) == ["m1", "m2", "m3"]
