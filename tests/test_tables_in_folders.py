@@ -45,3 +45,8 @@ def test_messages_are_landed(spark, folder):
 
 def test_messages_are_kept_once(spark, folder):
     assert sorted(row["message_id"] for row in runs.stream_message_dedup(spark, folder).collect()) == ["m1", "m2", "m3"]
+
+
+def test_messages_count_per_customer_group(spark, folder):
+    rows = runs.stream_sales_by_country_tier(spark, folder).select("country", "loyalty_tier", "sales", "customers").collect()
+    assert [tuple(row) for row in rows] == [("PT", "Gold", 3, 1)]
