@@ -50,3 +50,8 @@ def test_messages_are_kept_once(spark, folder):
 def test_messages_count_per_customer_group(spark, folder):
     rows = runs.stream_sales_by_country_tier(spark, folder).select("country", "loyalty_tier", "sales", "customers").collect()
     assert [tuple(row) for row in rows] == [("PT", "Gold", 3, 1)]
+
+
+def test_messages_count_per_store(spark, folder):
+    rows = runs.stream_sales_by_store_day(spark, folder).select("store_id", "sale_date", "sales").collect()
+    assert [tuple(row) for row in rows] == [(1, date(2025, 1, 2), 3)]
