@@ -55,3 +55,7 @@ def test_messages_count_per_customer_group(spark, folder):
 def test_messages_count_per_store(spark, folder):
     rows = runs.stream_sales_by_store_day(spark, folder).select("store_id", "sale_date", "sales").collect()
     assert [tuple(row) for row in rows] == [(1, date(2025, 1, 2), 3)]
+
+
+def test_messages_and_files_reach_gold(spark, folder):
+    assert sorted(row["transaction_id"] for row in runs.landing_to_gold(spark, folder).collect()) == ["o1", "t0", "t1", "t2", "t3"]

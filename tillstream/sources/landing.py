@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.sources.bronze import stream_table
 from tillstream.sources.tables import Lakehouse
 
 BOM = "﻿"
@@ -101,5 +102,5 @@ def land_new_files(lake: Lakehouse, folder: str, checkpoint: str, ingested_at: d
         for table, landed in (("ecom_raw", land_ecom_files), ("crm_raw", land_crm_csv), ("inventory_raw", land_inventory_csv)):
             lake.land(table, landed(batch, ingested_at), f"files-{number}")
 
-    lines = lake.spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", name).parquet(folder)
+    lines = stream_table(lake.spark, folder, name, LINE_SCHEMA)
     lines.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(land).start().awaitTermination()
