@@ -273,3 +273,18 @@ def test_catalog_tables_serve_the_lakehouse(spark, scratch, small):
         lake.read("gold_transactions")
     )
     assert spark.table("gold.customer_profiles").count() == lake.read("customer_profiles").count()
+
+
+def test_merge_computes_incoming_versions_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(number):
+        read.add(1)
+        return f"t{number}"
+
+    day = F.lit("2024-01-01").cast("date")
+    values = {"transaction_id": counted("id"), "sale_date": day, "is_return": F.lit(False), "ingestion_timestamp": day.cast("timestamp")}
+    sales = spark.range(20).select(*[values.get(c, F.lit(1)).alias(c) for c in schemas.GOLD_TRANSACTION_COLUMNS])
+    assert jobs.merge_into_gold(Lakehouse(spark, scratch), sales).count() == 20
+    assert read.value == 20
