@@ -288,3 +288,13 @@ def test_merge_computes_incoming_versions_once(spark, scratch):
     sales = spark.range(20).select(*[values.get(c, F.lit(1)).alias(c) for c in schemas.GOLD_TRANSACTION_COLUMNS])
     assert jobs.merge_into_gold(Lakehouse(spark, scratch), sales).count() == 20
     assert read.value == 20
+
+
+def test_backfill_stores_what_each_chunk_merges(spark, scratch):
+    # Of five versions of one sale, made up for this test, the first is too old and the last too new.
+    arrived = [datetime(2024, 1, 6, 23), datetime(2024, 1, 7), datetime(2024, 1, 11), datetime(2024, 1, 11, 1), datetime(2024, 1, 12, 1)]
+    columns = {"transaction_id": F.lit("t"), "sale_date": F.lit("2024-01-01").cast("date"), "is_return": F.lit(False), "ingestion_timestamp": F.col("at")}
+    names = dict.fromkeys([*schemas.SILVER_TRANSACTION_COLUMNS, *schemas.GOLD_TRANSACTION_COLUMNS])
+    silver = spark.createDataFrame([(at,) for at in arrived], "at timestamp").select(*[columns.get(c, F.lit(1)).alias(c) for c in names])
+    stored = backfill.store_versions(Lakehouse(spark, scratch), silver, datetime(2024, 1, 10), datetime(2024, 1, 12), 3, 2)
+    assert sorted((row["chunk"], row["ingestion_timestamp"]) for row in stored.collect()) == [(0, arrived[2]), (1, arrived[3])]

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.temporal import instant_literal
 from tillstream.operators import customers, ordered, quality, versions
 from tillstream.plans import jobs
+from tillstream.schemas import GOLD_TRANSACTION_COLUMNS, GOLD_TRANSACTION_SCHEMA
 from tillstream.session import materialize
 from tillstream.sources.bronze import Bronze
 from tillstream.sources.tables import Lakehouse
@@ -137,6 +138,21 @@ def _completed_runs(lake: Lakehouse) -> set[str]:
     }
 
 
+def store_versions(lake: Lakehouse, silver: DataFrame, first: datetime, last: datetime, days: int, runs_per_chunk: int) -> DataFrame:
+    """The latest version of each id among the rows that each chunk of runs merges, stored by chunk.
+
+    Silver is laid out by sale date, so finding a chunk's rows takes a scan of
+    all of it; this one serves all chunks.
+    """
+    arrived = F.col("ingestion_timestamp")
+    run = F.greatest(F.datediff(_next_midnight(arrived), F.lit(first.date())), F.lit(0))
+    seen = silver.where((arrived >= instant_literal(first - timedelta(days=days))) & (arrived <= instant_literal(last)))
+    latest = versions.latest_wins(seen.withColumn("chunk", F.floor(run / runs_per_chunk)), ["transaction_id", "chunk"])
+    path = lake.staging_path("backfill_versions")
+    latest.select("chunk", *GOLD_TRANSACTION_COLUMNS).hint("rebalance", "chunk").write.partitionBy("chunk").parquet(path)
+    return lake.spark.read.schema(f"{GOLD_TRANSACTION_SCHEMA}, chunk long").parquet(path)
+
+
 def backfill_daily_runs(
     lake: Lakehouse,
     bronze: Bronze,
@@ -156,18 +172,12 @@ def backfill_daily_runs(
 
     done = _completed_runs(lake)
     all_runs = [first + timedelta(days=i) for i in range((last - first).days + 1)]
-    previous = first - timedelta(days=days)
-    lower_inclusive = True
+    incoming = store_versions(lake, silver, first, last, days, runs_per_chunk)
     for i in range(0, len(all_runs), runs_per_chunk):
-        chunk = all_runs[i : i + runs_per_chunk]
-        labels = [_label(d) for d in chunk]
+        labels = [_label(d) for d in all_runs[i : i + runs_per_chunk]]
         if all(lb in done for lb in labels):
-            previous, lower_inclusive = chunk[-1], False
             continue
-        ing = F.col("ingestion_timestamp")
-        after = ing >= instant_literal(previous) if lower_inclusive else ing > instant_literal(previous)
-        window = silver.where(after & (ing <= instant_literal(chunk[-1])))
-        jobs.merge_into_gold(lake, versions.to_gold_columns(versions.latest_wins(window)))
+        jobs.merge_into_gold(lake, incoming.where(F.col("chunk") == i // runs_per_chunk))
         (
             reports.where(F.col("run_as_of").isin(labels))
             .write.mode("overwrite")
@@ -177,5 +187,4 @@ def backfill_daily_runs(
         )
         completed = lake.spark.createDataFrame([(label, True) for label in labels], "run_as_of string, merged boolean")
         completed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_as_of").parquet(lake.path(COMPLETED))
-        previous, lower_inclusive = chunk[-1], False
     return lake.read("gold_transactions")
