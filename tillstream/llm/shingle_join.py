@@ -2,7 +2,8 @@
 
 Two sets that link differ in few shingles. Cut the range of hashes into more segments than that, and both sets have the
 same content in at least one. So texts that share the content of a segment gather in candidate groups, and no
-link leads out of a group. Texts that only share a passage rarely agree on a whole segment.
+link leads out of a group. Of its segments, each set uses only those whose content is rarest, as many as it takes for
+two sets that link to still have one in common. So phrases that many texts use do not tie unrelated texts together.
 
 Inside a group, texts form a signature tree: leaves hold texts of like size, and each node knows the range of sizes and
 a bitmap of all shingles below it. Two trees are walked together from the top. A pair of nodes is left alone if their
@@ -39,6 +40,11 @@ PIVOTS = 32
 LEAF = 32
 #: Shingles whose segments meet in one task, about.
 PART_SHINGLES = 1 << 22
+#: Texts, about, whose shingles tell which ones are common. This only ranks segments; it decides no link.
+RANKING_TEXTS = 1 << 14
+#: Common shingles that are told apart from the others, at most.
+COMMON_SHINGLES = 1 << 16
+COMMON_SLOTS = 1 << 20
 #: Slots of the table that tells which texts may have a candidate.
 KEY_SLOTS = 1 << 22
 _BITS = 1 << 16
@@ -71,29 +77,44 @@ def _size_class(size: int) -> int:
     return ceil(log(size, CLASS_RATIO) - 1e-9)
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+def common_table(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How common shingles are, by the last bits of their hashes: 0 for all but those given."""
+    table = np.zeros(COMMON_SLOTS, dtype=np.uint16)
+    np.maximum.at(table, (shingles & np.uint64(COMMON_SLOTS - 1)).astype(np.int64), np.minimum(counts, 65535).astype(np.uint16))
+    return table
+
+
+def segment_keys(shingles: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
     """Keys of a set of shingles such that any two sets that link have one in common.
 
     Sets of one size class have the same number of segments: more than the shingles in which two of them can differ
     and still link. A key stands for the content of one segment. A set takes part in its own class and, if a larger
-    set could link with it, in that one's. Segments that are empty in both sets say nothing. Only if a set can differ from
-    a partner in as many shingles as it has other segments, it also gets a key that all such sets share; few do.
+    set could link with it, in that one's.
+
+    If a set can differ from a partner in n shingles, all but n segments are equal in both. All sets rank segments by
+    content alone: first those with a shingle that is not `common`, then those with more shingles. So the first of the
+    equal ones is among the first n + 1 of either set, and the others need no key. Segments that are empty in both sets
+    come last and say nothing. A set with too few others also gets a key that all such sets share; few do.
     """
     keys = []
     size = len(shingles)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
+    spread = np.zeros(size, np.uint16) if common is None else common[(shingles & np.uint64(COMMON_SLOTS - 1)).astype(np.int64)]
     for number in range(_size_class(size), _size_class(100 * size // percent) + 1):
         largest = ceil(CLASS_RATIO**number)
         differing = 2 * largest * (100 - percent) // (100 + percent)
         segments = differing + 3 + differing // 12
         places = (np.arange(1, segments, dtype=np.float64) * (2.0**64 / segments)).astype(np.uint64)
         bounds = np.concatenate([[0], np.searchsorted(shingles, places), [size]])
-        full = np.flatnonzero(np.diff(bounds))
+        held = np.diff(bounds)
+        full = np.flatnonzero(held)
         content = sums[bounds[full + 1]] - sums[bounds[full]]
-        keys.append(mix(content + mix(full.astype(np.uint64) + np.uint64(number << 40))))
-        partner = min(largest, 100 * size // percent)
-        if len(full) <= (size + partner) * (100 - percent) // (100 + percent):
+        own = mix(content + mix(full.astype(np.uint64) + np.uint64(number << 40)))
+        needed = (size + min(largest, 100 * size // percent)) * (100 - percent) // (100 + percent) + 1
+        if len(full) < needed:
             keys.append(mix(np.array([number], np.uint64)))
+        rank = np.lexsort((own, -held[full], np.minimum.reduceat(spread, bounds[full])))
+        keys.append(own[rank[:needed]])
     return np.concatenate(keys)
 
 
@@ -140,7 +161,21 @@ def _first_reached(owners: np.ndarray, segments: np.ndarray, size: int) -> np.nd
     return first
 
 
-def _segments(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _common_shingles(texts: DataFrame, words: int, number: int) -> np.ndarray:
+    """The table of shingles that several of some texts have, those texts being chosen evenly among all `number` of them."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in shingle_sets(batch["text"], words):
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64))], ["shingle"])
+
+    some = texts.where(F.pmod(F.xxhash64("key"), F.lit(1 + number // RANKING_TEXTS)) == 0)
+    counts = some.mapInArrow(each, "shingle long").groupBy("shingle").count().where("count > 2")
+    found = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    return common_table(found["shingle"].to_numpy().view(np.uint64), found["count"].to_numpy())
+
+
+def _segments(texts: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """(segment, code) of the sets of all texts.
 
     Sets of one batch that segments connect appear as one: the first of them has the segments of all. Each of the others
@@ -153,7 +188,7 @@ def _segments(texts: DataFrame, words: int, percent: int) -> DataFrame:
             for own in shingle_sets(batch["text"], words):
                 code = _code(_digest(own))
                 if len(own) and code not in found:
-                    found[code] = segment_keys(own, percent)
+                    found[code] = segment_keys(own, percent, common)
             if not found:
                 continue
             codes = np.fromiter(found, np.int64, len(found))
@@ -307,8 +342,9 @@ def shingle_groups(documents: DataFrame, words: int = 5, percent: int = 80, key:
     keyed = rows.where("shingles > 0 and key is not null")
     classes = keyed.groupBy("digest").agg(F.min("key").alias("node"), F.first("code").alias("code"), F.first("shingles").alias("shingles"))
     copies = keyed.select("key", "digest").join(classes.select("digest", "node"), "digest")
-    parts = 1 + (keyed.agg(F.sum("shingles")).first()[0] or 0) // PART_SHINGLES
-    groups = connected_components(_segment_links(_segments(texts, words, percent), parts)).select(F.col("node").alias("code"), F.col("component").alias("group"))
+    number, total = keyed.agg(F.count("key"), F.sum("shingles")).first()
+    common = _common_shingles(texts, words, number)
+    groups = connected_components(_segment_links(_segments(texts, words, percent, common), 1 + (total or 0) // PART_SHINGLES)).select(F.col("node").alias("code"), F.col("component").alias("group"))
     members = groups.join(classes, "code").select("group", F.col("node").alias("key"), "shingles")
     alone = members.groupBy("group").count().where("count = 1")
     members = materialize(members.join(alone, "group", "left_anti"))
