@@ -78,6 +78,18 @@ def test_merge_moves_rows_between_partitions(spark, scratch):
     assert _rows(jobs.merge_into_gold(lake, moved)) == _rows(lake.read("gold_transactions"))
 
 
+def test_merge_searches_gold_once(spark, scratch):
+    lake = Lakehouse(spark, scratch)
+    row = ("A", date(2024, 1, 1), 1, 1, 1, 1, None, False, datetime(2024, 1, 1))
+    lake.overwrite("gold_transactions", spark.createDataFrame([row], schemas.GOLD_TRANSACTION_SCHEMA))
+    newer = spark.createDataFrame([(*row[:-1], datetime(2024, 1, 5))], schemas.GOLD_TRANSACTION_SCHEMA)
+    content, touched = jobs.plan_gold_merge(lake.read("gold_transactions"), newer)
+    assert touched == [date(2024, 1, 1)]
+    assert [r.ingestion_timestamp for r in content.collect()] == [datetime(2024, 1, 5)]
+    # What is left to read are the affected dates; finding them again would scan the whole table.
+    assert content._jdf.queryExecution().optimizedPlan().toString().count(" parquet") == 1
+
+
 @pytest.fixture(scope="module")
 def small(data_dir):
     return str(data_dir / "sf0.001")
