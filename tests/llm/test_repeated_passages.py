@@ -48,5 +48,15 @@ def test_removal_equals_the_plain_search(spark, monkeypatch, hot, piece):
         assert (bytes(row.kept), [tuple(span) for span in row.spans]) == expected[row.doc_id], row.doc_id
 
 
+def test_only_stretches_that_come_again_are_sorted():
+    random.seed(9)
+    shared = random.randbytes(70)
+    segments = [random.randbytes(90), random.randbytes(15) + shared + random.randbytes(20), b"", shared + random.randbytes(5), random.randbytes(30)]
+    numbers, offsets, kept = repeated_passages.trim_segments(segments, SIZE)
+    assert (numbers.tolist(), offsets.tolist(), kept) == ([1, 3], [15, 0], [shared, shared])
+    found, starts = repeated_passages.repeated_runs(segments, SIZE)
+    assert (found.tolist(), starts.tolist()) == ([3] * 21, list(range(21)))
+
+
 def test_no_documents_have_no_repeats(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -137,8 +137,38 @@ def _later(runs: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return runs[runs != np.repeat(least, np.diff(begins, append=len(runs)))]
 
 
+def trim_segments(segments: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Number, offset and bytes of what is left of segments without the runs at their edges that no other run equals.
+
+    Runs with different hashes differ. Segments without a hash that comes again are left out, so they need no sorting.
+    """
+    lengths = np.array([len(segment) for segment in segments], dtype=np.int64)
+    ends = np.cumsum(lengths)
+    if not len(lengths) or ends[-1] < size:
+        return ends[:0], ends[:0], []
+    data = np.frombuffer(b"".join(segments), np.uint8)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * _powers(len(data), _BASE), out=sums[1:])
+    hashes = mix((sums[size:] - sums[:-size]) * _powers(len(data), pow(_BASE, -1, 1 << 64))[: len(data) - size + 1])
+    # The last bits make room for places, so that one sort brings equal hashes together with where they are.
+    bits = np.uint64(len(data).bit_length())
+    found = np.sort((hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64))
+    again = np.diff(found >> bits) == 0
+    places = np.sort((found[np.append(again, False) | np.append(False, again)] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64))
+    of = np.searchsorted(ends, places, side="right")
+    whole = places + size <= ends[of]
+    places, of = places[whole], of[whole]
+    new = np.flatnonzero(np.diff(of, prepend=-1))
+    firsts, lasts = places[new], places[np.append(new[1:], len(of)) - 1] if len(of) else places
+    kept = [data[first : last + size].tobytes() for first, last in zip(firsts.tolist(), lasts.tolist(), strict=True)]
+    return of[new], firsts - (ends - lengths)[of[new]], kept
+
+
 def repeated_runs(segments: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Segment and offset, in order, of each run of `size` bytes that also starts earlier in these segments."""
+    numbers, offsets, segments = trim_segments(segments, size)
+    if not segments:
+        return numbers, offsets
     lengths = np.array([len(segment) for segment in segments], dtype=np.int64)
     ends = np.cumsum(lengths + 1)
     data = scratch_array(int(ends[-1]) + 8, np.uint8)
@@ -168,7 +198,7 @@ def repeated_runs(segments: list[bytes], size: int) -> tuple[np.ndarray, np.ndar
     found.append(_later(held, np.arange(min(len(held), 1))))
     repeated = np.sort(np.concatenate(found))
     of = np.searchsorted(ends, repeated, side="right")
-    return of, repeated - (ends - 1 - lengths)[of]
+    return numbers[of], repeated - (ends - 1 - lengths)[of] + offsets[of]
 
 
 def _spans(starts: np.ndarray, counts: np.ndarray, size: int) -> list[tuple[int, int]]:

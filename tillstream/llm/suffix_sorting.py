@@ -3,7 +3,7 @@
 Only suffixes at local valleys of the text are sorted by themselves; they are about a third. All others follow from
 them: the place of a suffix tells the place of the one that starts a character earlier. Tuples of suffixes wait for
 their turn in a priority queue that keeps most of itself on disk. If the stretches between valleys repeat, they are
-numbered, and the text of their numbers, which is shorter, is sorted the same way first.
+numbered, and the text of their numbers, which is shorter, is sorted first: in memory if it fits, else the same way.
 
 Tuples leave the queue in parts with a range of keys. What follows from a part's own tuples and belongs to the same part
 joins it before its order is settled.
@@ -174,6 +174,20 @@ def _differ(text: np.ndarray, first: np.ndarray, second: np.ndarray, lengths: np
     return out
 
 
+def sort_in_memory(text: np.ndarray) -> np.ndarray:
+    """The starts of all suffixes but the last, from the largest down, by comparing twice as much of them each time."""
+    ranks, step = text.astype(np.int64), 1
+    while True:
+        keys = ranks * (int(ranks.max()) + 1)
+        keys[:-step] += ranks[step:]
+        order = np.argsort(keys)
+        new = np.diff(keys[order], prepend=-1) != 0
+        if new.all():
+            return order[:0:-1]
+        ranks[order] = np.cumsum(new) - 1
+        step *= 2
+
+
 def sorted_suffixes(text: np.ndarray, top: int) -> Iterator[np.ndarray]:
     """Runs of the starts of all suffixes but the last, from the largest suffix down.
 
@@ -198,7 +212,8 @@ def sorted_suffixes(text: np.ndarray, top: int) -> Iterator[np.ndarray]:
         if names[-1] + 1 < len(order):
             numbers[order >> 1] = names
             reduced = numbers[valleys >> 1]
-            found = [valleys[run] for run in sorted_suffixes(reduced, int(names[-1]))]
+            fits = reduced.nbytes <= MEMORY >> 2
+            found = [valleys[run] for run in ([sort_in_memory(reduced)] if fits else sorted_suffixes(reduced, int(names[-1])))]
             order = np.concatenate([[len(text) - 1], np.concatenate(found)[::-1]])
         valleys = order
     yield from _from_valleys(text, top, [valleys])
