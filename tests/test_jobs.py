@@ -302,6 +302,16 @@ def test_merge_computes_incoming_versions_once(spark, scratch):
     assert read.value == 20
 
 
+def test_daily_run_stages_gold_once_and_publishes_the_checked_profiles(spark, scratch, small):
+    lake, bronze, as_of = Lakehouse(spark, scratch), layers.bronze(spark, small), "2025-01-01T00:00:00Z"
+    jobs.replay_bronze(lake, bronze, "2024-12-31T00:00:00Z")
+    jobs.daily_refresh(lake, bronze, as_of, gate=False)
+    gold = lake.read("gold_transactions")
+    assert _rows(gold) == _rows(layers.gold(bronze, as_of))
+    assert _rows(lake.read("customer_profiles")) == _rows(jobs.candidate_profiles(lake, gold, as_of))
+    assert not list(Path(scratch, "_staging").iterdir())
+
+
 def test_backfill_stores_what_each_chunk_merges(spark, scratch):
     # Of five versions of one sale, made up for this test, the first is too old and the last too new.
     arrived = [datetime(2024, 1, 6, 23), datetime(2024, 1, 7), datetime(2024, 1, 11), datetime(2024, 1, 11, 1), datetime(2024, 1, 12, 1)]
