@@ -320,3 +320,18 @@ def test_backfill_stores_what_each_chunk_merges(spark, scratch):
     silver = spark.createDataFrame([(at,) for at in arrived], "at timestamp").select(*[columns.get(c, F.lit(1)).alias(c) for c in names])
     stored = backfill.store_versions(Lakehouse(spark, scratch), silver, datetime(2024, 1, 10), datetime(2024, 1, 12), 3, 2)
     assert sorted((row["chunk"], row["ingestion_timestamp"]) for row in stored.collect()) == [(0, arrived[2]), (1, arrived[3])]
+
+
+def test_backfill_merges_a_year_in_few_steps(spark, scratch, small, monkeypatch):
+    # One version of each of twelve sales a month apart, made up for this test.
+    arrived = F.make_timestamp(F.lit(2023), F.col("id") + 1, F.lit(5), F.lit(1), F.lit(0), F.lit(0))
+    columns = {"transaction_id": F.col("id").cast("string"), "ingestion_timestamp": arrived}
+    schema = spark.createDataFrame([], schemas.SILVER_TRANSACTION_SCHEMA).schema
+    silver = spark.range(12).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    reports = spark.createDataFrame([], "run_as_of string, check_name string, status string, issue_count long")
+    merged = []
+    monkeypatch.setattr(jobs, "bronze_to_silver", lambda *_: silver)
+    monkeypatch.setattr(backfill, "run_reports", lambda *_: reports)
+    monkeypatch.setattr(jobs, "merge_into_gold", lambda _, rows: merged.append(rows.count()))
+    backfill.backfill_daily_runs(Lakehouse(spark, scratch), layers.bronze(spark, small), "2023-01-01T00:00:00Z", "2023-12-31T00:00:00Z")
+    assert merged == [6, 6]

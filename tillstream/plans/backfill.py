@@ -34,6 +34,10 @@ from tillstream.session import materialize
 from tillstream.sources.bronze import Bronze
 from tillstream.sources.tables import Lakehouse
 
+# Runs merged into Gold by one set of jobs: half a year. Each merge searches all of Gold and rewrites every date that a
+# late row belongs to, so short chunks would rewrite most of Gold again and again.
+RUNS_PER_CHUNK = 184
+
 # Holds one folder for each run that a backfill has merged into Gold.
 COMPLETED = "backfilled_runs"
 
@@ -159,7 +163,7 @@ def backfill_daily_runs(
     start: str,
     end: str,
     days: int = 3,
-    runs_per_chunk: int = 31,
+    runs_per_chunk: int = RUNS_PER_CHUNK,
 ) -> DataFrame:
     """Gold and one report per run after catching up every midnight from ``start`` to ``end``."""
     first = jobs.as_instant(start).replace(tzinfo=None)
