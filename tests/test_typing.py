@@ -146,3 +146,11 @@ def test_inventory_typing_and_latest(spark):
     assert winner.quantity_on_hand == 7
     other = [r for r in clean if r.store_id == 3][0]
     assert other.product_id is None and other.quantity_on_hand == -2 and other.price is None
+
+
+def test_each_field_is_examined_once(spark):
+    raw = _raw(spark, "POS", ["{}"])
+    for feed in (normalize.POS, normalize.ECOM):
+        plan = normalize.normalize_sales(raw, feed)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("schemaOfVariant(") == len(feed.fields)
+        assert plan.count("from_json(") == 1
