@@ -84,6 +84,16 @@ def test_each_ingestion_date_is_loaded_once(spark, scratch, dates_per_load):
     assert loads.pending_dates(lake, feeds) == []
 
 
+def test_ids_are_counted_per_date_in_one_pass(spark):
+    held = [("a", "POS", 1), ("a", "POS", 1), ("a", "ECOM", 1), ("a", "POS", 2), ("b", "POS", 2), ("c", "ECOM", 2), ("c", "POS", 3)]
+    ids = spark.createDataFrame([(*row[:2], date(2024, 1, row[2])) for row in held], "transaction_id string, source_system string, ingestion_date date")
+    counts = loads.id_counts(ids, spark.createDataFrame([("b",), ("b",), ("x",)], "transaction_id string"))
+    found = {(row[0].day, *row[1:]) for row in counts.collect()}
+    assert found == {(1, "POS", 1, 0), (1, "ECOM", 1, 0), (2, "POS", 0, 2), (2, "ECOM", 1, 0), (3, "POS", 0, 1)}
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+
+
 def test_daily_load_reads_only_new_raw_rows(spark, scratch, monkeypatch):
     lake, feeds = Lakehouse(spark, scratch), _feeds(spark, SALES)
     jobs.bronze_to_silver(lake, feeds, "2024-01-02T00:00:00Z")

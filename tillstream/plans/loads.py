@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators import normalize
@@ -39,6 +39,25 @@ def pending_dates(lake: Lakehouse, bronze) -> list[date]:
     return sorted(row["day"] for row in arrived.join(done, "day", "left_anti").collect())
 
 
+def _before(lake: Lakehouse, day: date) -> DataFrame:
+    """Ids of the Silver rows ingested before a date."""
+    return lake.read("transactions").where(F.col("ingestion_timestamp") < F.lit(day).cast("timestamp")).select("transaction_id")
+
+
+def id_counts(ids: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per ingestion date and source, how many distinct ids are new and how many an earlier date or ``earlier`` holds.
+
+    An id is kept once per date and source before its first date is sought, so an id with very many versions is no burden.
+    """
+    known = earlier.select("transaction_id", F.lit(None).cast("string").alias("source_system"), F.lit(None).cast("date").alias("ingestion_date"))
+    held = ids.unionByName(known).distinct()
+    # Rows of `earlier` have no date, and NULL sorts first.
+    first = F.first("ingestion_date").over(Window.partitionBy("transaction_id").orderBy("ingestion_date"))
+    is_new = F.coalesce(F.col("first") == F.col("ingestion_date"), F.lit(False))
+    dated = held.withColumn("first", first).where("ingestion_date is not null")
+    return dated.groupBy("ingestion_date", "source_system").agg(F.count_if(is_new).alias("new_ids"), F.count_if(~is_new).alias("known_ids"))
+
+
 def load_dates(lake: Lakehouse, bronze, dates: list[date]) -> None:
     """Append the sales ingested on these consecutive pending dates to Silver and log each date.
 
@@ -51,18 +70,12 @@ def load_dates(lake: Lakehouse, bronze, dates: list[date]) -> None:
     typed = normalize.silver_transactions(pos, ecom)
     counted = materialize(typed.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")))
 
-    silver = lake.read("transactions")
-    stored = silver.where(within).select(*columns)
-    lake.append("transactions", counted.select(*columns).subtract(stored))
+    # Silver holds rows of these dates only after a load that stopped.
+    new, stored = counted.select(*columns), lake.read("transactions").where(within).select(*columns)
+    lake.append("transactions", new if stored.isEmpty() else new.subtract(stored))
 
-    # A date's ids are known if an earlier date holds them, be it in this load or before.
-    ids = counted.select("transaction_id", "source_system", _arrived().alias("ingestion_date")).distinct()
-    earlier = lake.read("transactions").where(F.col("ingestion_timestamp") < F.lit(dates[0]).cast("timestamp"))
-    seen = earlier.join(ids.select("transaction_id").distinct(), "transaction_id", "left_semi").select("transaction_id", F.lit(dates[0] - timedelta(days=1)).alias("day"))
-    first = seen.unionByName(ids.select("transaction_id", F.col("ingestion_date").alias("day"))).groupBy("transaction_id").agg(F.min("day").alias("first"))
     by = ["ingestion_date", "source_system"]
-    is_new = F.col("first") == F.col("ingestion_date")
-    per_ids = ids.join(first, "transaction_id").groupBy(*by).agg(F.count_if(is_new).alias("new_ids"), F.count_if(~is_new).alias("known_ids"))
+    per_ids = id_counts(counted.select("transaction_id", "source_system", _arrived().alias("ingestion_date")), _before(lake, dates[0]))
     per_rows = counted.groupBy(_arrived().alias("ingestion_date"), "source_system").agg(
         F.count(F.lit(1)).alias("rows_appended"), F.sum(F.col("copies") - 1).alias("rows_repeated")
     )
